@@ -136,3 +136,9 @@ def refresh_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = merge_deliveries(spark, data_dir, root).select(*SALES_COLUMNS)
     clean = clean_sales(latest, canonical_vocabulary(spark, data_dir), "parity")
     return publish_table(clean, root, "sales_refreshed", audit=sales_audit)
+
+
+# DuckDB statements of what the publishing jobs return.
+SQL = {
+    "publish_sales_table": "SELECT * FROM sales_published",
+}
