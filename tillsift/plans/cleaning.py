@@ -138,7 +138,106 @@ def refresh_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(clean, root, "sales_refreshed", audit=sales_audit)
 
 
-# DuckDB statements of what the publishing jobs return.
+# ---------------------------------------------------------------- DuckDB statements
+
+def _typed_sql() -> str:
+    """Trimmed, sentinel-free, standardised, typed and deduplicated export rows."""
+    from tillsift.plans.raw_jobs import _PREPARED, _canon, _dec, _mdy
+
+    def label(c: str) -> str:
+        v = f"coalesce({_canon(c, c)}, {c})"
+        return f"CASE WHEN length({v}) <= 20 THEN {v} END AS {c}"
+
+    return (
+        "SELECT DISTINCT transaction_id, " + label("item") + ", "
+        f"{_dec('quantity')} AS quantity, {_dec('price_per_unit')} AS price_per_unit, {_dec('total_spent')} AS total_spent, "
+        + label("payment_method") + ", " + label("location") + f", {_mdy('transaction_date')} AS transaction_date "
+        f"FROM ({_PREPARED})"
+    )
+
+
+_W = "DECIMAL(28,8)"
+_FINAL = """
+    SELECT transaction_id, coalesce(item, 'Unknown') AS item, CAST(round(quantity) AS INTEGER) AS quantity,
+           CAST(round(price_per_unit, 2) AS DECIMAL(10,2)) AS price_per_unit,
+           CAST(round(total_spent, 2) AS DECIMAL(10,2)) AS total_spent,
+           coalesce(payment_method, 'Unknown') AS payment_method, coalesce(location, 'Unknown') AS location, transaction_date
+    FROM {src}"""
+_QUOTIENTS = f"""
+    qa AS (SELECT * REPLACE (CASE WHEN quantity IS NULL AND price_per_unit <> 0
+                                  THEN CAST(total_spent / price_per_unit AS {_W}) ELSE quantity END AS quantity) FROM {{src}}),
+    qb AS (SELECT * REPLACE (CASE WHEN price_per_unit IS NULL AND quantity <> 0
+                                  THEN CAST(total_spent / quantity AS {_W}) ELSE price_per_unit END AS price_per_unit) FROM qa)"""
+_PARITY_REPAIRED = f"""
+    WITH u AS ({{typed}}),
+    r1 AS (SELECT * REPLACE (coalesce(price_per_unit, CASE item WHEN 'Coffee' THEN 2 WHEN 'Cookie' THEN 1
+                 WHEN 'Salad' THEN 5 WHEN 'Tea' THEN 1.5 END) AS price_per_unit) FROM u),
+    r2 AS (SELECT * REPLACE (coalesce(item, CASE WHEN price_per_unit = 2 THEN 'Coffee' WHEN price_per_unit = 1 THEN 'Cookie'
+                 WHEN price_per_unit = 5 THEN 'Salad' WHEN price_per_unit = 1.5 THEN 'Tea' END) AS item) FROM r1),
+    r3 AS (SELECT * REPLACE (coalesce(total_spent, CAST(quantity * price_per_unit AS {_W})) AS total_spent) FROM r2),
+    {_QUOTIENTS.format(src="r3")},
+    r5 AS (SELECT * REPLACE (coalesce(item, CASE WHEN price_per_unit IS NULL THEN NULL WHEN price_per_unit = 1.5 THEN 'Tea'
+                 WHEN price_per_unit = 1 THEN 'Cookie' WHEN price_per_unit = 2 THEN 'Coffee'
+                 WHEN price_per_unit IN (3, 4) THEN NULL ELSE 'Salad' END) AS item) FROM qb),
+    r6 AS (SELECT * REPLACE (CASE WHEN quantity IS NULL AND total_spent IS NOT NULL AND price_per_unit IS NULL
+                 THEN CASE item WHEN 'Cake' THEN 3 WHEN 'Sandwich' THEN 4 WHEN 'Smoothie' THEN 4 END
+                 ELSE price_per_unit END AS price_per_unit) FROM r5),
+    r7 AS (SELECT * REPLACE (CASE WHEN quantity IS NULL AND item IS NOT NULL AND price_per_unit <> 0
+                 THEN CAST(total_spent / price_per_unit AS {_W}) ELSE quantity END AS quantity) FROM r6)"""
+_COMPLETE_REPAIRED = f"""
+    WITH u AS ({{typed}}),
+    r1 AS (SELECT u.* REPLACE (coalesce(u.price_per_unit, m.price_per_unit) AS price_per_unit)
+           FROM u LEFT JOIN menu_prices m ON u.item = m.item),
+    r2 AS (SELECT * REPLACE (coalesce(total_spent, CAST(quantity * price_per_unit AS {_W})) AS total_spent) FROM r1),
+    {_QUOTIENTS.format(src="r2")},
+    l AS (SELECT item AS l_item, price_per_unit AS l_price FROM menu_prices
+          WHERE price_per_unit IN (SELECT price_per_unit FROM menu_prices GROUP BY 1 HAVING count(*) = 1)),
+    r4 AS (SELECT qb.* REPLACE (coalesce(qb.item, l.l_item) AS item) FROM qb LEFT JOIN l ON qb.price_per_unit = l.l_price)"""
+
+
+def _clean_sql(repaired: str, last: str) -> str:
+    return repaired.format(typed=_typed_sql()) + _FINAL.format(src=last)
+
+
+def _reconcile_sql() -> str:
+    final = _clean_sql(_PARITY_REPAIRED, "r7")
+    typed = _typed_sql()
+    return f"""
+        WITH f AS ({final}), t AS ({typed})
+        SELECT * FROM (VALUES
+          ('raw_rows', (SELECT count(*) FROM sales_export_raw)),
+          ('distinct_rows', (SELECT count(*) FROM t)),
+          ('published_rows', (SELECT count(*) FROM f)),
+          ('unknown_items', (SELECT count(*) FROM f WHERE item = 'Unknown')),
+          ('unknown_payments', (SELECT count(*) FROM f WHERE payment_method = 'Unknown')),
+          ('unknown_locations', (SELECT count(*) FROM f WHERE location = 'Unknown')),
+          ('null_dates', (SELECT count(*) FROM f WHERE transaction_date IS NULL)),
+          ('null_quantity', (SELECT count(*) FROM f WHERE quantity IS NULL)),
+          ('null_price', (SELECT count(*) FROM f WHERE price_per_unit IS NULL)),
+          ('null_total', (SELECT count(*) FROM f WHERE total_spent IS NULL)),
+          ('gap_rows', (SELECT count(*) FROM t WHERE item IS NULL OR quantity IS NULL OR price_per_unit IS NULL OR total_spent IS NULL))
+        ) AS m(metric, value)"""
+
+
+def _double_load_sql() -> str:
+    from tillsift.plans.raw_jobs import SQL as RAW
+
+    cols = ("item", "quantity", "price_per_unit", "total_spent", "payment_method", "location", "transaction_date")
+    keep = " AND ".join(f"NOT coalesce({c} IN ('', 'ERROR', 'UNKNOWN'), false)" for c in cols)
+    from tillsift.plans.raw_jobs import _PREPARED
+
+    first = ("SELECT transaction_id, item, quantity, price_per_unit, total_spent, coalesce(payment_method, 'Unknown') AS payment_method, "
+             f"coalesce(location, 'Unknown') AS location, coalesce(transaction_date, 'Unknown') AS transaction_date FROM ({_PREPARED})")
+    return f"""
+        WITH a AS ({first}), b AS ({RAW["trim_columns"]}),
+        s AS (SELECT * FROM a UNION ALL SELECT * FROM b)
+        SELECT DISTINCT * FROM s WHERE {keep}"""
+
+
 SQL = {
     "publish_sales_table": "SELECT * FROM sales_published",
+    "clean_transactions": _clean_sql(_PARITY_REPAIRED, "r7"),
+    "clean_transactions_complete": _clean_sql(_COMPLETE_REPAIRED, "r4"),
+    "reconcile_clean_counts": _reconcile_sql(),
+    "recover_double_load": _double_load_sql(),
 }
