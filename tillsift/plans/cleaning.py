@@ -140,10 +140,12 @@ def refresh_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- DuckDB statements
 
-def _typed_sql() -> str:
-    """Trimmed, sentinel-free, standardised, typed and deduplicated export rows."""
+def _typed_sql(source: str = "sales_export_raw") -> str:
+    """Trimmed, sentinel-free, standardised, typed and deduplicated rows of ``source``."""
     from tillsift.plans.raw_jobs import _PREPARED, _canon, _dec, _mdy
 
+    _PREPARED = _PREPARED.replace("FROM sales_export_raw", f"FROM ({source})")
+
     def label(c: str) -> str:
         v = f"coalesce({_canon(c, c)}, {c})"
         return f"CASE WHEN length({v}) <= 20 THEN {v} END AS {c}"
@@ -195,8 +197,14 @@ _COMPLETE_REPAIRED = f"""
     r4 AS (SELECT qb.* REPLACE (coalesce(qb.item, l.l_item) AS item) FROM qb LEFT JOIN l ON qb.price_per_unit = l.l_price)"""
 
 
-def _clean_sql(repaired: str, last: str) -> str:
-    return repaired.format(typed=_typed_sql()) + _FINAL.format(src=last)
+def _clean_sql(repaired: str, last: str, source: str = "sales_export_raw") -> str:
+    return repaired.format(typed=_typed_sql(source)) + _FINAL.format(src=last)
+
+
+def _refresh_sql() -> str:
+    from tillsift.plans.delivery_jobs import LATEST_SQL
+
+    return _clean_sql(_PARITY_REPAIRED, "r7", LATEST_SQL)
 
 
 def _reconcile_sql() -> str:
@@ -240,4 +248,5 @@ SQL = {
     "clean_transactions_complete": _clean_sql(_COMPLETE_REPAIRED, "r4"),
     "reconcile_clean_counts": _reconcile_sql(),
     "recover_double_load": _double_load_sql(),
+    "refresh_from_deliveries": _refresh_sql(),
 }
