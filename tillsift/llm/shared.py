@@ -36,3 +36,15 @@ def text_key(column: str) -> Column:
     return F.struct(
         F.xxhash64(F.col(column)).alias("a"), F.xxhash64(F.lit(1), F.col(column)).alias("b")
     )
+
+
+BROADCAST_ROWS = 1_000_000
+
+
+def only_ids(df: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
+    """The rows of ``df`` whose id is in the stored table ``ids``.
+
+    Up to a million ids, 8 MB, are sent to every task, which spares shuffling
+    ``df``; more are met by an ordinary join.
+    """
+    return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, column, "left_semi")
