@@ -37,6 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state[0] == 0 or tuple(state) == seen:
-            return links.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
+            roots = links.select("b", "b").distinct()
+            return links.union(roots).toDF("id", "component_id")
         seen = tuple(state)
         links = _small_star(_large_star(links)).filter("a <> b").distinct().checkpoint()
