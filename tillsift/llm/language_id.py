@@ -31,6 +31,9 @@ class LanguageModel:
     bias: np.ndarray
 
 
+NOTHING_LEARNED = LanguageModel([], (np.zeros(0), np.zeros(0)), (np.zeros(0), np.zeros(0)), np.zeros(0), np.zeros(0))
+
+
 def _gru(codes: np.ndarray, weights: tuple[np.ndarray, np.ndarray], keep: list | None = None) -> np.ndarray:
     """States (time, hidden, windows) for byte codes (time, windows), features first so that gates are contiguous."""
     inputs, recurrent = weights
@@ -134,13 +137,13 @@ def fit(labelled: DataFrame, sample_per_language: int = 300, sample_chars: int =
     About ``sample_per_language`` texts of each language are chosen by a hash
     of the text, and at most ``sample_chars`` characters of each are used, so
     what reaches the driver does not grow with the table.  Rows without a
-    language or a letter are ignored; without any labelled row there is no
-    model and a ``ValueError`` says so.
+    language or a letter are ignored.  Without any labelled text the model
+    knows no language.
     """
     rows = labelled.select("text", "lang").filter("lang is not null")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return NOTHING_LEARNED
     share = F.create_map(*[F.lit(x) for n, c in counts.items() for x in (n, min(1.0, sample_per_language / c))])
     place = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
     sample = (
@@ -151,7 +154,7 @@ def fit(labelled: DataFrame, sample_per_language: int = 300, sample_chars: int =
         .collect()
     )
     if not sample:
-        raise ValueError("no labelled text to learn from")
+        return NOTHING_LEARNED
     sample = sorted((r["lang"], r["text"].encode()) for r in sample)
     return train([t for _, t in sample], [n for n, _ in sample])
 
@@ -179,9 +182,11 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Reads only ``doc_id`` and ``text``; other columns are ignored whatever
     their names.  ``lang_pred`` is the language with the highest pooled
     probability and ``score`` that probability.  A text that is null, empty or
-    without a letter gets ``und`` and 0.0.  Texts of any length are read whole,
-    window by window.
+    without a letter gets ``und`` and 0.0, as does every text if the model
+    knows no language.  Texts of any length are read whole, window by window.
     """
+    if not model.labels:
+        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

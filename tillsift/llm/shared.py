@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +33,10 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/tillsift-corpus/{name}-{uuid.uuid4().hex}"
 
 
-def text_key(column: str) -> Column:
-    """A 128-bit key under which equal texts meet."""
-    return F.struct(
-        F.xxhash64(F.col(column)).alias("a"), F.xxhash64(F.lit(1), F.col(column)).alias("b")
-    )
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds a path or URI; Hadoop's s3a is Arrow's s3."""
+    path = re.sub(r"^s3a:", "s3:", re.sub(r"^file:/+", "/", path))
+    return fs.FileSystem.from_uri(path)
 
 
 BROADCAST_ROWS = 1_000_000
