@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.llm.components import connected_components
-from tillsift.llm.shared import stored
+from tillsift.llm.shared import only_ids, stored
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
     """Store the rows of ``keys`` (bucket, id, size) that share a bucket, with the bucket's smallest id as ``leader``."""
-    leaders = keys.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader < last").drop("last")
-    return stored(keys.join(leaders, "bucket"), "buckets")
+    leaders = keys.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader < last")
+    leaders = stored(leaders.select("bucket", "leader"), "leaders")
+    return stored(only_ids(keys, leaders.select("bucket"), "bucket").join(leaders, "bucket"), "buckets")
 
 
 def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame], size_ratio: float) -> DataFrame:
