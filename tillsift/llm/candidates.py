@@ -1,46 +1,59 @@
-"""From buckets of likely matches to verified links, without listing all pairs."""
+"""From buckets of likely matches to verified links, in linear work."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.llm.components import connected_components
 from tillsift.llm.shared import only_ids, stored
 
+SMALL_BUCKET = 12
+# Each mask puts the ids of a bucket in another order, whose first id leads.
+MASKS = [i * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for i in range(1, 9)]
+
+
+def _first_id(mask: int) -> Column:
+    """The bucket's first id in an order of its own; masking twice gives the id back."""
+    place = lambda column: column.bitwiseXOR(F.col("bucket")).bitwiseXOR(F.lit(mask))
+    return place(F.min(place(F.col("id"))))
+
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
-    """Store the rows of ``keys`` (bucket, id, size) that share a bucket, with the bucket's smallest id as ``leader``."""
-    leaders = keys.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader < last")
-    leaders = stored(leaders.select("bucket", "leader"), "leaders")
+    """Store the rows of ``keys`` (bucket, id, size) that share a bucket, with its number of members and a ``leader``."""
+    leaders = keys.groupBy("bucket").agg(_first_id(0).alias("leader"), F.count("*").alias("members")).filter("members > 1")
+    leaders = stored(leaders, "leaders")
     return stored(only_ids(keys, leaders.select("bucket"), "bucket").join(leaders, "bucket"), "buckets")
 
 
 def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame], size_ratio: float) -> DataFrame:
-    """Links (a, b) that join all truly similar members of the same buckets.
+    """Links (a, b) that join the truly similar members of the same buckets.
 
     ``members`` comes from ``shared_buckets``; ``verify`` keeps the truly
     similar of given pairs (a, b).  First every member is compared with its
-    bucket's leader.  Members that the links so far join to their leader need
-    no further comparison with one another, so only the strays are then
-    compared with the rest of their bucket.  Sizes further apart than
-    ``size_ratio`` rule a pair out beforehand.
+    bucket's leader, a different one in each bucket.  What these links join
+    needs no further comparison.  The rest is compared pair by pair in small
+    buckets, and with eight more leaders in large ones, where similar texts
+    have many ways to be linked; so work stays in proportion to the members.
+    Sizes further apart than ``size_ratio`` rule a pair out beforehand.
     """
-    close = lambda x, y: F.least(x, y) >= size_ratio * F.greatest(x, y)
     sizes = members.select("id", "size").distinct()
-    first = members.filter("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"), "size").distinct()
-    first = first.join(sizes.select(F.col("id").alias("a"), F.col("size").alias("other")), "a").filter(close(F.col("size"), F.col("other")))
-    links = stored(verify(first.select("a", "b")), "links")
-    groups = stored(connected_components(links), "groups")
-    named = (
-        members.join(groups, "id", "left")
-        .join(groups.select(F.col("id").alias("leader"), F.col("component_id").alias("leading")), "leader", "left")
-        .select("bucket", "id", "size", "leader", F.coalesce("component_id", "id").alias("component"), F.coalesce("leading", "leader").alias("leading"))
-    )
-    named = stored(named, "named")
-    strays = named.filter("component <> leading").select("bucket", F.col("id").alias("stray"), F.col("size").alias("stray_size"), F.col("component").alias("stray_component"))
-    rest = named.filter("id <> leader").join(strays, "bucket").filter((F.col("component") != F.col("stray_component")) & close(F.col("size"), F.col("stray_size")))
-    pairs = rest.select(F.least("id", "stray").alias("a"), F.greatest("id", "stray").alias("b")).distinct()
-    return links.union(verify(pairs))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct()
+        sized = ordered.join(sizes.toDF("a", "x"), "a").join(sizes.toDF("b", "y"), "b")
+        close = F.least("x", "y") >= size_ratio * F.greatest("x", "y")
+        return stored(verify(sized.filter(close).select("a", "b")), "links")
+
+    first = links(members.select(F.col("leader").alias("a"), F.col("id").alias("b")))
+    groups = stored(connected_components(first), "groups")
+    named = stored(members.join(groups, "id", "left").select("bucket", "id", "members", F.coalesce("component_id", "id").alias("component")), "named")
+    split = named.groupBy("bucket", "members").agg(F.min("component").alias("least"), F.max("component").alias("most"), *[_first_id(m).alias(f"leader{i}") for i, m in enumerate(MASKS)]).filter("least < most")
+    small = named.join(split.filter(F.col("members") <= SMALL_BUCKET).select("bucket"), "bucket", "left_semi").select("bucket", "id", "component")
+    pairs = small.join(small.toDF("bucket", "other", "theirs"), "bucket").filter("id < other and component <> theirs").select(F.col("id").alias("a"), F.col("other").alias("b"))
+    large = split.filter(F.col("members") > SMALL_BUCKET).select("bucket", F.explode(F.array_distinct(F.array(*[f"leader{i}" for i in range(len(MASKS))]))).alias("a"))
+    led = large.join(groups.toDF("a", "leading"), "a", "left").withColumn("leading", F.coalesce("leading", "a"))
+    more = named.join(led, "bucket").filter("component <> leading").select("a", F.col("id").alias("b"))
+    return first.union(links(pairs.union(more)))
