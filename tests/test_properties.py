@@ -10,7 +10,7 @@ from tillsift.operators import cleaning, repair
 from tillsift.operators.prediction import fit_item_model, score
 from tillsift.plans import cleaning as cleaning_jobs
 from tillsift.plans import raw_jobs, report_jobs
-from tillsift.sources.sinks import PublishRefused, publish_table
+from tillsift.sources.sinks import PublishRefused, live_table, publish_table
 from tillsift.sources.tables import published_sales
 
 
@@ -98,7 +98,7 @@ def test_publish_refuses_repeated_keys(spark, tmp_path):
     with pytest.raises(PublishRefused) as err:
         publish_table(bad, root, "t", audit=sales_audit)
     assert err.value.problems == 2
-    assert sorted(r["transaction_id"] for r in spark.read.parquet(f"{root}/published/t").collect()) == ["T1", "T2"]
+    assert sorted(r["transaction_id"] for r in live_table(spark, root, "t").collect()) == ["T1", "T2"]
 
 
 def test_correct_typos_on_odd_labels(spark):
@@ -113,7 +113,8 @@ def test_correct_typos_on_odd_labels(spark):
         ("Cooke", "cash  ", "Takeaway "),
     ]
     df = spark.createDataFrame(rows, "item string, payment_method string, location string")
-    got = [tuple(r) for r in cleaning.correct_typos(df, vocab).collect()]
+    labels = spark.createDataFrame([(c, x) for c, words in vocab.items() for x in words], "column_name string, label string")
+    got = [tuple(r) for r in cleaning.correct_typos(df, labels).collect()]
 
     def lev(a, b):
         prev = list(range(len(b) + 1))
@@ -137,7 +138,7 @@ def test_correct_typos_on_odd_labels(spark):
         return near[0] if len(near) == 1 else v
 
     want = [tuple(fix(v, vocab[c]) for v, c in zip(r, ("item", "payment_method", "location"))) for r in rows]
-    assert got == want
+    assert sorted(got, key=str) == sorted(want, key=str)
 
 
 def test_repair_fills_only_missing_cells(spark, sf001):

@@ -13,9 +13,7 @@ from tillsift.functions.numbers import (
     AMOUNT,
     WORK_DECIMAL,
     is_decimal_text,
-    parse_amount,
     parse_decimal,
-    parse_quantity,
     round_quantity,
     to_cents,
 )
@@ -30,7 +28,7 @@ from tillsift.functions.dates import (
 
 __all__ = [
     "SENTINELS", "clean_value", "is_missing", "is_sentinel_text", "label_key", "strip_spaces",
-    "AMOUNT", "WORK_DECIMAL", "is_decimal_text", "parse_amount", "parse_decimal", "parse_quantity",
+    "AMOUNT", "WORK_DECIMAL", "is_decimal_text", "parse_decimal",
     "round_quantity", "to_cents",
     "MDY_PATTERN", "month_name", "parse_date_formats", "parse_mdy", "utc_day", "weekday_name",
 ]

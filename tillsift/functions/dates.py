@@ -8,12 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Month/day/year with one- or two-digit month and day and a four-digit year.
-MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+MDY_PATTERN = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 # Each accepted format: the text shape it must have and the Spark pattern that reads it.
 DATE_FORMATS = {
     "M/d/yyyy": (MDY_PATTERN, "M/d/yyyy"),
-    "yyyy-MM-dd": (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    "yyyy-MM-dd": (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "yyyy-MM-dd"),
 }
 
 

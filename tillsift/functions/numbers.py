@@ -10,8 +10,8 @@ from pyspark.sql.types import DecimalType
 AMOUNT = DecimalType(10, 2)
 WORK_DECIMAL = DecimalType(28, 8)
 
-DECIMAL_TEXT = r"^[0-9]+(\.[0-9]+)?$"
-WHOLE_TEXT = r"^[0-9]+(\.0+)?$"
+DECIMAL_TEXT = r"\A[0-9]+(\.[0-9]+)?\z"
+WHOLE_TEXT = r"\A[0-9]+(\.0+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -24,19 +24,14 @@ def is_decimal_text(c: str | Column) -> Column:
 
 
 def parse_decimal(c: str | Column, dtype: DecimalType = WORK_DECIMAL) -> Column:
-    """The number a decimal text spells, or NULL for anything else or an overflow."""
-    v = _col(c)
-    return F.when(is_decimal_text(v), v.try_cast(dtype))
-
-
-def parse_amount(c: str | Column) -> Column:
-    """A money amount rounded half up to cents, NULL above 99,999,999.99."""
-    return parse_decimal(c, AMOUNT)
+    """The number a decimal text spells, or NULL for anything else or an overflow.
 
-
-def parse_quantity(c: str | Column) -> Column:
-    """A decimal text rounded half up to an integer."""
-    return round_quantity(parse_decimal(c))
+    Digits past the type's scale are cut off, not rounded: rounding half up to
+    fewer digits later then gives what rounding the text itself would.
+    """
+    v = _col(c)
+    kept = F.regexp_extract(v, rf"\A[0-9]+(?:\.[0-9]{{1,{dtype.scale}}})?", 0)
+    return F.when(is_decimal_text(v), kept.try_cast(dtype))
 
 
 def round_quantity(c: str | Column) -> Column:

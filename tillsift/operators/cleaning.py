@@ -1,9 +1,8 @@
 """Cell-level cleaning of the raw text export: trimming, sentinels, labels, types.
 
-Every function here is a projection or a filter over the rows it is given,
-so it runs in the same stage as the scan and never shuffles.  Label
-vocabularies are small lookups whose size is checked before they are turned
-into a literal map.
+Most functions are projections or filters that run in the same stage as the
+scan.  Labels are looked up by equality joins with the vocabulary table, which
+Spark broadcasts when it is small.
 """
 
 from __future__ import annotations
@@ -25,16 +24,13 @@ from tillsift.functions import (
     to_cents,
 )
 from tillsift.functions.numbers import AMOUNT, DECIMAL_TEXT, WHOLE_TEXT, round_quantity
-from tillsift.sources.tables import LABEL_COLUMNS, NUMBER_COLUMNS, SALES_COLUMNS, VALUE_COLUMNS
+from tillsift.sources.tables import LABEL_COLUMNS, SALES_COLUMNS, VALUE_COLUMNS
 
 # Labels longer than this do not fit the published text columns.
 MAX_LABEL_LENGTH = 20
 # Exact texts that mark a row for deletion when the second load is undone.
 CASE_SENSITIVE_SENTINELS = ("", "ERROR", "UNKNOWN")
 PLACEHOLDER = "Unknown"
-# A vocabulary larger than this is joined instead of inlined as a literal map.
-VOCABULARY_MAX_ROWS = 10_000
-
 
 def trim_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Strip leading and trailing spaces (U+0020) from every listed column."""
@@ -64,99 +60,58 @@ def recode_values(df: DataFrame, cols: Sequence[str], value: str = PLACEHOLDER)
     return df.withColumns({c: F.nullif(F.col(c), F.lit(value)) for c in cols})
 
 
-def vocabulary(canonical: DataFrame, max_rows: int = VOCABULARY_MAX_ROWS) -> dict[str, list[str]]:
-    """Canonical labels per column, read once after checking the table is small."""
-    rows = canonical.select("column_name", "label").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"label vocabulary exceeds {max_rows} rows; use standardize_labels_join")
-    vocab: dict[str, list[str]] = {}
-    for r in rows:
-        if r["column_name"] is not None and r["label"] is not None:
-            vocab.setdefault(r["column_name"], []).append(r["label"])
-    for labels in vocab.values():
-        labels.sort()
-    return vocab
-
-
-def _label_map(labels: Sequence[str]) -> Column:
-    pairs: list[Column] = []
-    seen: set[str] = set()
-    for label in labels:
-        k = label.lower()
-        if k not in seen:
-            seen.add(k)
-            pairs += [F.lit(k), F.lit(label)]
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    return F.create_map(*pairs)
-
-
-def canonical_label(c: str | Column, labels: Sequence[str]) -> Column:
-    """The canonical spelling whose lower case equals the trimmed, lower-cased cell."""
-    return F.try_element_at(_label_map(labels), label_key(c))
-
-
-def standardize_labels(
-    df: DataFrame, vocab: Mapping[str, Sequence[str]], cols: Sequence[str] = LABEL_COLUMNS
-) -> DataFrame:
-    """Map case and outer-space variants to the canonical label; others unchanged, untrimmed."""
-    return df.withColumns(
-        {c: F.coalesce(canonical_label(c, vocab.get(c, [])), F.col(c)) for c in cols}
-    )
-
-
-def standardize_labels_join(df: DataFrame, canonical: DataFrame, cols: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
-    """The same mapping as ``standardize_labels`` through joins, for large vocabularies."""
-    out = df
+def _with_canonical(df: DataFrame, labels: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add ``<column>__label``: the canonical label equal to the cell but for case and outer spaces."""
     for c in cols:
-        lk = (
-            canonical.filter(F.col("column_name") == c)
-            .select(F.lower("label").alias("__key"), F.col("label").alias("__label"))
-            .dropDuplicates(["__key"])
+        lookup = (
+            labels.filter((F.col("column_name") == c) & F.col("label").isNotNull())
+            .groupBy(F.lower("label").alias("__key")).agg(F.min("label").alias(f"{c}__label"))
         )
-        out = (
-            out.withColumn("__probe", label_key(c))
-            .join(lk, F.col("__probe") == F.col("__key"), "left")
-            .withColumn(c, F.coalesce(F.col("__label"), F.col(c)))
-            .drop("__probe", "__key", "__label")
-        )
-    return out
+        df = df.join(lookup, label_key(c) == F.col("__key"), "left").drop("__key")
+    return df
 
 
-def correct_typos(
-    df: DataFrame,
-    vocab: Mapping[str, Sequence[str]],
-    cols: Sequence[str] = LABEL_COLUMNS,
-    max_distance: int = 2,
-) -> DataFrame:
+def standardize_labels(df: DataFrame, labels: DataFrame, cols: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """Map case and outer-space variants to the canonical label; others unchanged, untrimmed.
+
+    ``labels`` is the vocabulary table (column_name, label), of any size.
+    """
+    known = _with_canonical(df, labels, cols)
+    return known.select(*[F.coalesce(f"{c}__label", c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def _deletions(word: Column, most: int) -> Column:
+    """The word and all it can become by deleting up to ``most`` characters."""
+    shorter = lambda w: F.transform(F.sequence(F.lit(1), F.length(w)), lambda i: F.concat(F.substr(w, F.lit(1), i - 1), F.substr(w, i + 1)))
+    found = last = F.array(word)
+    for _ in range(most):
+        last = F.array_distinct(F.flatten(F.transform(last, lambda w: F.when(F.length(w) > 0, shorter(w)).otherwise(F.array(w)))))
+        found = F.array_union(found, last)
+    return found
+
+
+def correct_typos(df: DataFrame, labels: DataFrame, cols: Sequence[str] = LABEL_COLUMNS, max_distance: int = 2) -> DataFrame:
     """Map a label to its single nearest canonical label within ``max_distance`` edits.
 
-    An exact match (ignoring case and outer spaces) wins; otherwise the
-    candidates within the distance are compared and a unique nearest one is
-    taken.  Ties and cells with no candidate are left unchanged.  The
-    vocabulary is inlined, so each cell costs one bounded edit distance per
-    label and no join.
+    An exact match (ignoring case and outer spaces) wins; otherwise a unique
+    nearest label is taken.  Ties and cells with no candidate are left
+    unchanged.  Two words within that distance share a form that each reaches
+    by deleting at most so many characters, so candidates meet in an equality
+    join; only distinct unmatched values are looked up.
     """
-    out = {}
+    known = _with_canonical(df, labels, cols)
     for c in cols:
-        labels = list(vocab.get(c, []))
-        if not labels:
-            continue
-        v = label_key(c)
-        # Distance to each label, -1 when beyond the bound.
-        dists = [F.levenshtein(v, F.lit(lab.lower()), max_distance) for lab in labels]
-        cand = F.array(
-            *[
-                F.struct(F.when(d >= 0, d).alias("d"), F.lit(lab).alias("label"))
-                for d, lab in zip(dists, labels)
-            ]
-        )
-        within = F.filter(cand, lambda s: s["d"].isNotNull())
-        best = F.array_min(F.transform(within, lambda s: s["d"]))
-        nearest = F.filter(within, lambda s: s["d"] == best)
-        chosen = F.when(F.size(nearest) == 1, nearest.getItem(0)["label"])
-        out[c] = F.coalesce(canonical_label(c, labels), chosen, F.col(c))
-    return df.withColumns(out)
+        words = labels.filter((F.col("column_name") == c) & F.col("label").isNotNull()).select("label").distinct()
+        longest = words.agg(F.max(F.length("label"))).first()[0] or 0
+        forms = words.select("label", F.explode(_deletions(F.lower("label"), max_distance)).alias("form"))
+        values = known.filter(F.col(f"{c}__label").isNull()).select(label_key(c).alias("value")).filter(F.length("value") <= longest + max_distance).distinct()
+        pairs = values.select("value", F.explode(_deletions(F.col("value"), max_distance)).alias("form")).join(forms, "form")
+        distance = F.levenshtein("value", F.lower("label"))
+        near = pairs.select("value", "label", distance.alias("distance")).distinct().filter(F.col("distance") <= max_distance)
+        best = near.groupBy("value", "distance").agg(F.count("*").alias("ties"), F.min("label").alias("label")).groupBy("value").agg(F.min(F.struct("distance", "ties", "label")).alias("best"))
+        chosen = best.filter("best.ties = 1").select(F.col("value").alias("__value"), F.col("best.label").alias(f"{c}__near"))
+        known = known.join(chosen, label_key(c) == F.col("__value"), "left").drop("__value")
+    return known.select(*[F.coalesce(f"{c}__label", f"{c}__near", c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def limit_label_length(df: DataFrame, cols: Sequence[str] = LABEL_COLUMNS, max_len: int = MAX_LABEL_LENGTH) -> DataFrame:
@@ -164,15 +119,6 @@ def limit_label_length(df: DataFrame, cols: Sequence[str] = LABEL_COLUMNS, max_l
     return df.withColumns({c: F.when(F.length(c) <= max_len, F.col(c)) for c in cols})
 
 
-def type_amounts(df: DataFrame, cols: Sequence[str] = NUMBER_COLUMNS) -> DataFrame:
-    """Read amount texts as exact decimals (NULL when not a decimal number)."""
-    return df.withColumns({c: parse_decimal(c) for c in cols})
-
-
-def type_dates(df: DataFrame, col: str = "transaction_date") -> DataFrame:
-    return df.withColumn(col, parse_mdy(col))
-
-
 def cast_columns(df: DataFrame) -> DataFrame:
     """Type the trimmed, sentinel-free text columns and list the cells that fail.
 
@@ -275,7 +221,7 @@ def change_report(df: DataFrame, cols: Sequence[str] = SALES_COLUMNS, key: str =
     return wide.select(stacked.alias("r")).select("r.column", "r.changed", "r.to_null")
 
 
-def quarantine_invalid_cells(df: DataFrame, vocab: Mapping[str, Sequence[str]]) -> DataFrame:
+def quarantine_invalid_cells(df: DataFrame, labels: DataFrame) -> DataFrame:
     """Every present cell that breaks its column's format or vocabulary, with the first reason."""
     reasons = []
     for c in VALUE_COLUMNS:
@@ -283,7 +229,7 @@ def quarantine_invalid_cells(df: DataFrame, vocab: Mapping[str, Sequence[str]])
         present = ~is_missing(c)
         checks = [(F.length(v) > MAX_LABEL_LENGTH, "too_long")]
         if c in LABEL_COLUMNS:
-            checks.append((canonical_label(v, vocab.get(c, [])).isNull(), "label"))
+            checks.append((F.col(f"{c}__label").isNull(), "label"))
         elif c == "quantity":
             checks.append((~v.rlike(WHOLE_TEXT), "quantity"))
         elif c in ("price_per_unit", "total_spent"):
@@ -297,7 +243,7 @@ def quarantine_invalid_cells(df: DataFrame, vocab: Mapping[str, Sequence[str]])
             F.when(present, F.struct(F.lit(c).alias("column"), reason.alias("reason"), F.col(c).alias("value")))
         )
     bad = F.filter(F.array_compact(F.array(*reasons)), lambda s: s["reason"].isNotNull())
-    return df.select("transaction_id", F.explode(bad).alias("b")).select(
+    return _with_canonical(df, labels, LABEL_COLUMNS).select("transaction_id", F.explode(bad).alias("b")).select(
         "transaction_id", "b.column", "b.reason", "b.value"
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.functions import WORK_DECIMAL, round_quantity, to_cents
-from tillsift.sources.tables import require_unique, small_side
+from tillsift.sources.tables import require_unique
 
 # The reference's hand-written lookup: the four menu items whose price no other item has.
 PARITY_PRICE_LOOKUP = {"Coffee": "2", "Cookie": "1", "Salad": "5", "Tea": "1.5"}
@@ -57,7 +57,7 @@ def impute_from_lookup(df: DataFrame, lookup: DataFrame, key: str, value: str, t
     target = target or value
     lk = lookup.select(F.col(key).alias("__lk_key"), F.col(value).alias("__lk_value")).dropna()
     require_unique(lk, "__lk_key", f"lookup on {key}")
-    joined = df.join(small_side(lk), F.col(key) == F.col("__lk_key"), "left")
+    joined = df.join(lk, F.col(key) == F.col("__lk_key"), "left")
     filled = F.coalesce(F.col(target), F.col("__lk_value").cast(df.schema[target].dataType))
     return joined.withColumn(target, filled).drop("__lk_key", "__lk_value")
 
@@ -79,7 +79,7 @@ def impute_item_from_price(df: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def impute_product(df: DataFrame, target: str = "total_spent", a: str = "quantity", b: str = "price_per_unit") -> DataFrame:
     """Missing ``target`` = a × b when both are present."""
-    return df.withColumn(target, F.coalesce(F.col(target), _work(F.col(a) * F.col(b))))
+    return df.withColumn(target, F.coalesce(F.col(target), _work(F.try_multiply(F.col(a), F.col(b)))))
 
 
 def impute_quotient(
@@ -153,7 +153,7 @@ def _null_cells(df: DataFrame, cols: Sequence[str] = REPAIR_COLUMNS) -> int:
     return sum(row[c] for c in cols)
 
 
-def repair_to_fixpoint(df: DataFrame, menu: DataFrame, max_passes: int = 50) -> tuple[DataFrame, int]:
+def repair_to_fixpoint(df: DataFrame, menu: DataFrame) -> tuple[DataFrame, int]:
     """Repeat the full-menu pass until a whole pass fills no cell.
 
     Rules only ever fill NULL cells, so a pass changed nothing exactly when
@@ -164,15 +164,14 @@ def repair_to_fixpoint(df: DataFrame, menu: DataFrame, max_passes: int = 50) ->
     current = df.checkpoint(eager=True)
     nulls = _null_cells(current)
     passes = 0
-    while passes < max_passes:
+    while True:
         passes += 1
         nxt = repair_complete_pass(current, menu).checkpoint(eager=True)
         after = _null_cells(nxt)
         current = nxt
         if after == nulls:
-            break
+            return current, passes
         nulls = after
-    return current, passes
 
 
 def drop_missing(df: DataFrame, critical: Sequence[str], how: str = "all", placeholder: str = "Unknown") -> DataFrame:
@@ -224,7 +223,7 @@ def impute_statistic(df: DataFrame, cols: Mapping[str, str], by: str = "item") -
         # The overall median is one value: read it once and inline it.
         overall = exact_median(df.withColumn("__all", F.lit(1)), ["__all"], c, "__mall").first()
         fallback = F.lit(overall["__mall"] if overall else None)
-        out = out.join(small_side(per_group), by, "left")
+        out = out.join(per_group, by, "left")
         fill = F.coalesce(F.col("__m"), fallback)
         fill = round_quantity(fill) if rounding == "int" else to_cents(fill)
         out = out.withColumn(c, F.coalesce(F.col(c), fill.cast(df.schema[c].dataType))).drop("__m")

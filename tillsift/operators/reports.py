@@ -144,12 +144,12 @@ def share_of_revenue(df: DataFrame, dim: str) -> DataFrame:
 
 
 def category_of(df: DataFrame, menu: DataFrame, unknown: str | None = None, other: str | None = None) -> DataFrame:
-    """Attach the menu category of each item (exact match) through a size-checked broadcast."""
-    from tillsift.sources.tables import require_unique, small_side
+    """Attach the menu category of each item (exact match) through a join."""
+    from tillsift.sources.tables import require_unique
 
     lk = menu.select(F.col("item").alias("__menu_item"), "category")
     require_unique(lk, "__menu_item", "menu")
-    out = df.join(small_side(lk), F.col("item") == F.col("__menu_item"), "left").drop("__menu_item")
+    out = df.join(lk, F.col("item") == F.col("__menu_item"), "left").drop("__menu_item")
     if unknown is not None or other is not None:
         out = out.withColumn(
             "category",
@@ -258,3 +258,34 @@ def approx_quantiles(
         F.count(F.lit(1)).alias("n"), F.percentile_approx(value, list(probs), accuracy).alias("__q")
     )
     return agg.select(by, "n", *[F.col("__q")[i].cast("decimal(10,2)").alias(n) for i, n in enumerate(names)])
+
+
+def daily_anomalies(df: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Days whose revenue departs from the median of the same weekday in the four weeks before.
+
+    ``hot`` marks the days with the greatest revenue of all.
+    """
+    days = df.filter("transaction_date is not null").groupBy("transaction_date").agg(F.sum("total_spent").alias("revenue")).filter("revenue is not null")
+    later = days.select(F.explode(F.array(*[F.date_add("transaction_date", 7 * w) for w in (1, 2, 3, 4)])).alias("transaction_date"), F.col("revenue").alias("earlier"))
+    past = F.sort_array(F.collect_list("earlier"))
+    expected = later.groupBy("transaction_date").agg(past.alias("past")).select(
+        "transaction_date",
+        ((F.expr("past[(size(past) - 1) div 2]") + F.expr("past[size(past) div 2]")) / 2).cast("decimal(20,3)").alias("expected"),
+    )
+    top = days.agg(F.max("revenue").alias("top"))
+    compared = days.join(expected, "transaction_date").join(F.broadcast(top))  # one row
+    return compared.filter(F.abs(F.col("revenue") - F.col("expected")) > F.abs("expected") * F.lit(str(tolerance)).cast("decimal(10,4)")).select(
+        "transaction_date",
+        F.col("revenue").cast("decimal(20,2)").alias("revenue"),
+        "expected",
+        F.try_divide(F.col("revenue").cast("double"), F.col("expected").cast("double")).alias("ratio"),
+        (F.col("revenue") == F.col("top")).alias("hot"),
+    )
+
+
+def item_basket_mix(df: DataFrame) -> DataFrame:
+    """Each item's revenue by location and payment method, and its share of the item's revenue."""
+    slices = known(df, ("item", "location", "payment_method")).groupBy("item", "location", "payment_method").agg(F.sum("total_spent").alias("revenue"))
+    whole = F.sum("revenue").over(Window.partitionBy("item"))
+    share = F.try_divide(F.col("revenue").cast("double") * 100, whole.cast("double"))
+    return slices.select("item", "location", "payment_method", F.col("revenue").cast("decimal(20,2)").alias("revenue"), share.alias("share_pct"))

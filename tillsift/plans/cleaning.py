@@ -16,11 +16,11 @@ from tillsift.operators.deliveries import parsed_with_arrival, upsert_latest
 from tillsift.plans.prepared import canonical_vocabulary, finalize, menu, sales_audit, typed_for_cleaning
 from tillsift.session import work_root
 from tillsift.sources.csv_lines import quarantine_lines
-from tillsift.sources.sinks import append_rows, path_exists, publish_table, snapshot_table, stage_copy, unique_suffix
+from tillsift.sources.sinks import append_rows, live_table, publish_table, snapshot_table, stage_copy, unique_suffix
 from tillsift.sources.tables import SALES_COLUMNS, published_sales, raw_sales, scan_table
 
 
-def clean_sales(raw: DataFrame, vocab: dict, rules: str = "parity", menu_df: DataFrame | None = None) -> DataFrame:
+def clean_sales(raw: DataFrame, vocab: DataFrame, rules: str = "parity", menu_df: DataFrame | None = None) -> DataFrame:
     """Typed, deduplicated, repaired rows in published shape (not yet written)."""
     distinct = dedup.dedup_keep_first(typed_for_cleaning(raw, vocab))
     if rules == "parity":
@@ -124,9 +124,7 @@ def merge_deliveries(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     table of latest versions by transaction_id; returns that table."""
     lines = scan_table(spark, data_dir, "sales_csv_lines")
     publish_table(quarantine_lines(lines), root, "sales_quarantine")
-    live = f"{root}/published/sales_raw_latest"
-    existing = spark.read.parquet(live) if path_exists(spark, live) else None
-    merged = upsert_latest(existing, parsed_with_arrival(lines))
+    merged = upsert_latest(live_table(spark, root, "sales_raw_latest"), parsed_with_arrival(lines))
     return publish_table(merged, root, "sales_raw_latest", audit=lambda df: dedup.check_primary_key(df))
 
 

@@ -13,20 +13,19 @@ from tillsift.operators.cleaning import (
     prepare_cells,
     standardize_labels,
     to_published_types,
-    vocabulary,
 )
 from tillsift.sources.tables import LABEL_COLUMNS, NUMBER_COLUMNS, SALES_COLUMNS, raw_sales, scan_table
 
 
-def canonical_vocabulary(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
-    return vocabulary(scan_table(spark, data_dir, "canonical_labels"))
+def canonical_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_table(spark, data_dir, "canonical_labels", ["column_name", "label"])
 
 
 def menu(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "menu_prices", ["item", "price_per_unit", "category"])
 
 
-def prepared_rows(raw: DataFrame, vocab: dict | None = None, label_cols=LABEL_COLUMNS) -> DataFrame:
+def prepared_rows(raw: DataFrame, vocab: DataFrame | None = None, label_cols=LABEL_COLUMNS) -> DataFrame:
     """Trimmed cells, sentinels as NULL, labels standardised, amounts as exact decimals."""
     p = prepare_cells(raw)
     if vocab is not None:
@@ -34,7 +33,7 @@ def prepared_rows(raw: DataFrame, vocab: dict | None = None, label_cols=LABEL_CO
     return p.withColumns({c: parse_decimal(c) for c in NUMBER_COLUMNS})
 
 
-def typed_for_cleaning(raw: DataFrame, vocab: dict) -> DataFrame:
+def typed_for_cleaning(raw: DataFrame, vocab: DataFrame) -> DataFrame:
     """The cleaning jobs' typed rows: prepared rows, over-long labels missing, real M/d/yyyy dates."""
     p = limit_label_length(prepared_rows(raw, vocab))
     return p.withColumn("transaction_date", parse_mdy("transaction_date")).select(*SALES_COLUMNS)

@@ -10,7 +10,7 @@ from tillsift.operators import cleaning, dedup, profiling, repair
 from tillsift.plans.prepared import canonical_vocabulary, menu, prepared_rows
 from tillsift.session import work_root
 from tillsift.sources.sinks import snapshot_table
-from tillsift.sources.tables import SALES_COLUMNS, raw_sales, small_side
+from tillsift.sources.tables import SALES_COLUMNS, raw_sales
 
 
 # ---------------------------------------------------------------- cell rules
@@ -131,8 +131,8 @@ def _items_and_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared rows whose item is a canonical item label (taking its spelling)."""
     vocab = canonical_vocabulary(spark, data_dir)
     p = prepared_rows(raw_sales(spark, data_dir), vocab, ("item",))
-    items = vocab.get("item", [])
-    return p.filter(F.col("item").isin(items))
+    items = vocab.filter("column_name = 'item'").select(F.col("label").alias("item"))
+    return p.join(items, "item", "left_semi")
 
 
 def item_price_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +174,6 @@ def lookup_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     lk = repair.unique_price_lookup(menu(spark, data_dir)).select(
         F.col("item").alias("lookup_item"), F.col("price_per_unit").alias("lookup_price")
     )
-    lk = small_side(lk)
     by_item = rows.filter(F.col("price_per_unit").isNull()).join(lk, F.col("item") == F.col("lookup_item")).withColumn("match", F.lit("by_item"))
     by_price = rows.filter(F.col("item").isNull()).join(lk, F.col("price_per_unit") == F.col("lookup_price")).withColumn("match", F.lit("by_price"))
     out = by_item.unionByName(by_price)
@@ -216,7 +215,7 @@ def revenue_by_item_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     p = prepared_rows(raw_sales(spark, data_dir))
     lk = repair.price_lookup(spark, repair.PARITY_PRICE_LOOKUP)
     p = repair.impute_product(repair.impute_price_from_item(p, lk))
-    return p.groupBy("item").agg(F.sum("total_spent").cast("decimal(20,2)").alias("revenue"))
+    return p.groupBy("item").agg(F.sum("total_spent").try_cast("decimal(20,2)").alias("revenue"))
 
 
 # ---------------------------------------------------------------- DuckDB statements

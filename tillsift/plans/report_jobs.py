@@ -151,6 +151,16 @@ def most_used_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.most_used(_sales(spark, data_dir))
 
 
+def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days with unusual revenue for their weekday."""
+    return reports.daily_anomalies(published_sales(spark, data_dir))
+
+
+def item_basket_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each item's revenue splits over location and payment method."""
+    return reports.item_basket_mix(published_sales(spark, data_dir))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the dashboard's cube and trend tables; each replaces its old version only when complete."""
     sales = _sales(spark, data_dir)

@@ -65,5 +65,5 @@ def work_root(spark: SparkSession, data_dir: str) -> str:
     """
     base = checkpoint_dir(spark)
     tag = os.path.basename(os.path.normpath(data_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
     return f"{base}/tillsift/{tag}-{digest}"

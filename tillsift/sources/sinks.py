@@ -1,8 +1,8 @@
 """Writing, snapshotting and publishing tables as Parquet folders.
 
 Tables are never changed in place.  Every write goes to a fresh folder; a
-publish writes the candidate completely, audits it, moves the current table
-aside as a backup and only then moves the candidate into place.
+publish writes a version completely, audits it, and only then replaces the
+small file that names the live version.
 """
 
 from __future__ import annotations
@@ -35,16 +35,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    fs, p, jvm = _fs(spark, src)
-    target = jvm.org.apache.hadoop.fs.Path(dst)
-    parent = target.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(p, target):
-        raise OSError(f"could not move {src} to {dst}")
-
-
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this run wrote itself (a rejected candidate)."""
     fs, p, _ = _fs(spark, path)
@@ -84,12 +74,6 @@ def append_rows(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def overwrite_table(df: DataFrame, target: DataFrame) -> DataFrame:
-    """Cast ``df`` by position to ``target``'s schema, the way an INSERT keeps the target's types."""
-    cols = [df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, target.schema.fields)]
-    return df.select(*cols)
-
-
 def publish_table(
     df: DataFrame,
     root: str,
@@ -98,28 +82,50 @@ def publish_table(
 ) -> DataFrame:
     """Publish ``df`` as table ``name`` under ``root`` and return it read back.
 
-    1. The candidate is written completely to a fresh folder.
-    2. ``audit`` runs on the written candidate; any row it returns is a
-       problem.  Problems are written to a report next to the table and the
-       publish is refused, leaving the current table as it was.
-    3. The current table, if any, is moved aside as a backup.
-    4. The candidate is moved into place.
+    1. The version is written completely to a folder of its own.
+    2. ``audit`` runs on it; any row it returns is a problem.  Problems are
+       written to a report and the publish is refused, leaving the current
+       version live.
+    3. A small pointer file is replaced, which makes the version live.
+
+    No data is ever moved, so rows read from an earlier version stay readable
+    and earlier versions serve as backups.
     """
     spark = df.sparkSession
     suffix = unique_suffix()
-    candidate_path = f"{root}/candidates/{name}-{suffix}"
-    df.write.parquet(candidate_path)
-    candidate = spark.read.parquet(candidate_path)
+    path = f"{root}/tables/{name}/{suffix}"
+    df.write.parquet(path)
+    version = spark.read.parquet(path)
     if audit is not None:
-        problems = audit(candidate)
         report_path = f"{root}/audits/{name}-{suffix}"
-        problems.write.parquet(report_path)
+        audit(version).write.parquet(report_path)
         n = spark.read.parquet(report_path).count()
         if n:
-            remove_own_path(spark, candidate_path)
+            remove_own_path(spark, path)
             raise PublishRefused(f"{name}: audit found {n} problems, see {report_path}", report_path, n)
-    live = f"{root}/published/{name}"
-    if path_exists(spark, live):
-        rename_path(spark, live, f"{root}/backups/{name}-{suffix}")
-    rename_path(spark, candidate_path, live)
-    return spark.read.parquet(live)
+    _point_to(spark, f"{root}/live/{name}", path)
+    return version
+
+
+def _point_to(spark: SparkSession, pointer: str, path: str) -> None:
+    """Replace a pointer file in one step, by renaming a complete new one over it."""
+    fs, target, jvm = _fs(spark, pointer)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    fresh = jvm.org.apache.hadoop.fs.Path(f"{pointer}-{uuid.uuid4().hex}")
+    out = fs.create(fresh, True)
+    out.write(bytearray(path.encode()))
+    out.close()
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(fs.makeQualified(fresh), fs.makeQualified(target), options)
+
+
+def live_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The published version of a table, or None before its first publish."""
+    fs, pointer, jvm = _fs(spark, f"{root}/live/{name}")
+    if not fs.exists(pointer):
+        return None
+    source = fs.open(pointer)
+    path = jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    source.close()
+    return spark.read.parquet(path)

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 # The eight columns of a sales row, in table order.
 SALES_COLUMNS = (
@@ -23,11 +22,6 @@ VALUE_COLUMNS = SALES_COLUMNS[1:]
 LABEL_COLUMNS = ("item", "payment_method", "location")
 NUMBER_COLUMNS = ("quantity", "price_per_unit", "total_spent")
 
-RAW_SALES_SCHEMA = StructType([StructField(c, StringType()) for c in SALES_COLUMNS])
-
-# Rows a lookup may hold before it stops being broadcast to every task.
-BROADCAST_MAX_ROWS = 100_000
-
 
 def scan_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read one Parquet table of ``data_dir``, whole or projected.
@@ -48,28 +42,6 @@ def published_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "sales_published", SALES_COLUMNS)
 
 
-def lookup_table(spark: SparkSession, rows: Sequence[tuple], schema: str, key: Sequence[str] | str) -> DataFrame:
-    """A typed lookup from literal rows; the key must be unique."""
-    keys = [key] if isinstance(key, str) else list(key)
-    seen = set()
-    for r in rows:
-        k = tuple(r[i] for i, f in enumerate(schema.split(",")) if f.split()[0].strip() in keys)
-        if k in seen:
-            raise ValueError(f"lookup key {k} occurs twice")
-        seen.add(k)
-    return spark.createDataFrame(list(rows), schema)
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a lookup for broadcast only when its row count is proven small.
-
-    The count reads at most ``max_rows + 1`` rows.  A larger lookup is left
-    unmarked, so Spark plans an ordinary shuffle join for it.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def require_unique(df: DataFrame, key: Sequence[str] | str, what: str) -> DataFrame:
     """Fail when a lookup repeats a key, which would multiply the rows joined to it."""
     keys = [key] if isinstance(key, str) else list(key)
