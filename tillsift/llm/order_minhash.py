@@ -34,7 +34,7 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 
 class _WordHashes(dict):
     def __missing__(self, word: str) -> int:
-        if len(self) > 2_000_000:
+        if len(self) > 800_000:
             self.clear()
         self[word] = value = int.from_bytes(blake2b(word.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
         return value

@@ -24,7 +24,7 @@ from tillsift.llm.shared import stored
 RANKS_PER_BLOCK = 1024
 RANKS_PER_BUCKET = 50_000
 CHUNK_BYTES = 4_000_000
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 600_000
 
 
 class WordTokenizer:
@@ -126,7 +126,7 @@ def encode_texts(texts: list[bytes], tokenizer: WordTokenizer) -> list[np.ndarra
             parts = chunk.lower().split()
             words.extend(parts)
             spans.append((number, len(parts)))
-            if len(words) > 500_000:
+            if len(words) > 300_000:
                 flush()
     flush()
     return [np.concatenate(r) if r else np.zeros(0, np.uint32) for r in results]
