@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tillsift.operators import cleaning, repair
 from tillsift.operators.prediction import fit_item_model, score
 from tillsift.plans import cleaning as cleaning_jobs
 from tillsift.plans import raw_jobs, report_jobs
+from tillsift.session import work_root
 from tillsift.sources.sinks import PublishRefused, live_table, publish_table
 from tillsift.sources.tables import published_sales
 
@@ -150,3 +153,52 @@ def test_repair_fills_only_missing_cells(spark, sf001):
     for c in repair.REPAIR_COLUMNS:
         assert j.filter(F.col(f"a.{c}").isNotNull() & ~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}"))).count() == 0
     assert fixed.count() == typed.count()
+
+
+def test_repair_log_names_the_step_that_filled_each_cell(spark):
+    # Made-up sales for the test, each with other cells missing.
+    schema = "transaction_id string, item string, quantity decimal(28,8), price_per_unit decimal(28,8), total_spent decimal(28,8), payment_method string, location string, transaction_date date"
+    rows = [
+        ("price", "Tea", 2, None, 3, None, None, None),
+        ("item", None, 1, 5, 5, None, None, None),
+        ("total", "Cake", 2, 3, None, None, None, None),
+        ("quantity", "Cake", None, 3, 6, None, None, None),
+        ("catch-all", None, 2, 7, 14, None, None, None),
+        ("shared", "Cake", None, None, 6, None, None, None),
+        ("whole", "Cake", 1, 3, 3, None, None, None),
+        ("hopeless", "Cake", None, None, None, None, None, None),
+    ]
+    data = [tuple(Decimal(v) if isinstance(v, int) else v for v in r) for r in rows]
+    marked = repair.repair_with_steps(spark.createDataFrame(data, schema))
+    typed = cleaning.to_published_types(marked, [f"{c}_step" for c in repair.REPAIR_COLUMNS])
+    assert sorted(tuple(r) for r in repair.filled_cells(typed).collect()) == sorted([
+        ("price", "price_per_unit", 1, "1.50"),
+        ("item", "item", 2, "Salad"),
+        ("total", "total_spent", 3, "6.00"),
+        ("quantity", "quantity", 4, "2"),
+        ("catch-all", "item", 5, "Salad"),
+        ("shared", "price_per_unit", 6, "3.00"),
+        ("shared", "quantity", 7, "2"),
+    ])
+
+
+def test_repair_audit_log_fits_the_cleaned_table(spark, sf0001):
+    log = cleaning_jobs.repair_audit_log(spark, sf0001)
+    assert log.count() > 0
+    assert log.groupBy("transaction_id", "column").count().filter("count > 1").isEmpty()
+    clean = cleaning_jobs.clean_transactions(spark, sf0001)
+    for column in repair.REPAIR_COLUMNS:
+        filled = log.filter(F.col("column") == column).join(clean, "transaction_id")
+        assert filled.filter(~F.col("value").eqNullSafe(F.col(column).cast("string"))).isEmpty()
+
+
+def test_forecast_covers_four_weeks_and_keeps_up_with_the_plain_mean(spark, sf001):
+    out = report_jobs.forecast_item_units(spark, sf001).collect()
+    con = duck(sf001)
+    known = "FROM sales_published WHERE item <> 'Unknown' AND transaction_date IS NOT NULL"
+    items = {i for (i,) in con.execute(f"SELECT DISTINCT item {known}").fetchall()}
+    last = con.execute(f"SELECT max(transaction_date) {known}").fetchone()[0]
+    assert {(r["item"], (r["transaction_date"] - last).days) for r in out} == {(i, d) for i in items for d in range(1, 29)}
+    assert len(out) == 28 * len(items) and all(r["units"] >= 0 for r in out)
+    errors = live_table(spark, work_root(spark, sf001), "forecast_errors").agg(F.sum("error"), F.sum("plain_error")).first()
+    assert errors[0] <= 1.1 * errors[1]

@@ -248,8 +248,8 @@ def quarantine_invalid_cells(df: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def to_published_types(df: DataFrame) -> DataFrame:
-    """Round repaired values into the published types."""
+def to_published_types(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Round repaired values into the published types; ``keep`` names further columns to return."""
     return df.select(
         "transaction_id",
         "item",
@@ -259,6 +259,7 @@ def to_published_types(df: DataFrame) -> DataFrame:
         "payment_method",
         "location",
         F.col("transaction_date").cast("date").alias("transaction_date"),
+        *keep,
     )
 
 

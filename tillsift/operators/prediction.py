@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 PLACEHOLDER = "Unknown"
 FEATURE_COLUMNS = ("quantity", "price_per_unit", "total_spent", "payment_method", "location", "transaction_date")
+NUMBERS = ("f_quantity", "f_price", "f_total", "f_ratio", "f_month", "f_weekday")
 
 
 def features(df: DataFrame) -> DataFrame:
@@ -36,24 +37,24 @@ def features(df: DataFrame) -> DataFrame:
 
 def item_model(seed: int = 7) -> Pipeline:
     stages = [
-        StringIndexer(inputCol="payment_method", outputCol="f_payment", handleInvalid="keep"),
-        StringIndexer(inputCol="location", outputCol="f_location", handleInvalid="keep"),
-        StringIndexer(inputCol="item", outputCol="label", handleInvalid="keep"),
+        StringIndexer(inputCols=["payment_method", "location", "item"], outputCols=["f_payment", "f_location", "label"], handleInvalid="keep"),
         VectorAssembler(
-            inputCols=["f_quantity", "f_price", "f_total", "f_ratio", "f_month", "f_weekday", "f_payment", "f_location"],
+            inputCols=[*NUMBERS, "f_payment", "f_location"],
             outputCol="features",
         ),
-        RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=30, maxDepth=10, seed=seed),
+        RandomForestClassifier(labelCol="label", featuresCol="features", weightCol="weight", numTrees=30, maxDepth=10, seed=seed),
     ]
     return Pipeline(stages=stages)
 
 
 def fit_item_model(known_rows: DataFrame, seed: int = 7):
-    return item_model(seed).fit(features(known_rows))
+    """Learn from all rows; those equal in every feature train as one row that weighs as many."""
+    groups = features(known_rows).groupBy("item", "payment_method", "location", *NUMBERS).agg(F.count("*").cast("double").alias("weight"))
+    return item_model(seed).fit(groups)
 
 
 def score(model, rows: DataFrame) -> DataFrame:
-    labels = model.stages[2].labels
+    labels = model.stages[0].labelsArray[2]
     scored = model.transform(features(rows))
     to_item = IndexToString(inputCol="prediction", outputCol="predicted_item", labels=labels)
     scored = to_item.transform(scored)

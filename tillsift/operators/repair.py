@@ -8,8 +8,9 @@ decimals until ``to_published_types`` rounds them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tillsift.functions import WORK_DECIMAL, round_quantity, to_cents
 from tillsift.sources.tables import require_unique
 
-# The reference's hand-written lookup: the four menu items whose price no other item has.
+# The four menu items whose price no other item has.
 PARITY_PRICE_LOOKUP = {"Coffee": "2", "Cookie": "1", "Salad": "5", "Tea": "1.5"}
 # Catch-all item rule: listed prices name an item, 3 and 4 stay unknown, any other price means Salad.
 CATCH_ALL_PRICES = {"1.5": "Tea", "1": "Cookie", "2": "Coffee"}
@@ -123,16 +124,44 @@ def impute_shared_price_items(df: DataFrame) -> DataFrame:
     return df.withColumn("price_per_unit", filled.cast(df.schema["price_per_unit"].dataType))
 
 
+def parity_steps(spark: SparkSession) -> list[Callable[[DataFrame], DataFrame]]:
+    """The seven fill steps in order, with the four-item lookup and the catch-all rules."""
+    lookup = price_lookup(spark, PARITY_PRICE_LOOKUP)
+    return [
+        lambda df: impute_price_from_item(df, lookup),
+        lambda df: impute_item_from_price(df, lookup),
+        impute_product,
+        impute_quantity_and_price,
+        impute_item_catch_all,
+        impute_shared_price_items,
+        lambda df: impute_quotient(df, "quantity", "total_spent", "price_per_unit", where=F.col("item").isNotNull()),
+    ]
+
+
 def repair_parity(df: DataFrame) -> DataFrame:
-    """The reference's repair order, with its four-item lookup and catch-all rules."""
-    lookup = price_lookup(df.sparkSession, PARITY_PRICE_LOOKUP)
-    df = impute_price_from_item(df, lookup)
-    df = impute_item_from_price(df, lookup)
-    df = impute_product(df)
-    df = impute_quantity_and_price(df)
-    df = impute_item_catch_all(df)
-    df = impute_shared_price_items(df)
-    return impute_quotient(df, "quantity", "total_spent", "price_per_unit", where=F.col("item").isNotNull())
+    """Apply the seven fill steps."""
+    return reduce(lambda rows, step: step(rows), parity_steps(df.sparkSession), df)
+
+
+def repair_with_steps(df: DataFrame) -> DataFrame:
+    """Apply the seven fill steps and note, as ``<column>_step``, which one filled each cell.
+
+    0 means that the cell was present, NULL that it is still missing.
+    """
+    def note(rows: DataFrame, step: int) -> DataFrame:
+        marks = {c: F.when(F.col(c).isNotNull(), F.lit(step)) for c in REPAIR_COLUMNS}
+        return rows.withColumns({f"{c}_step": F.coalesce(f"{c}_step", m) if step else m for c, m in marks.items()})
+
+    df = note(df, 0)
+    for number, step in enumerate(parity_steps(df.sparkSession), start=1):
+        df = note(step(df), number)
+    return df
+
+
+def filled_cells(df: DataFrame) -> DataFrame:
+    """One row per cell that a step filled, from rows that ``repair_with_steps`` marked."""
+    cells = [F.struct(F.lit(c).alias("column"), F.col(f"{c}_step").alias("step"), F.col(c).cast("string").alias("value")) for c in REPAIR_COLUMNS]
+    return df.select("transaction_id", F.inline(F.array(*cells))).filter("step > 0 and value is not null")
 
 
 def repair_complete_pass(df: DataFrame, menu: DataFrame) -> DataFrame:

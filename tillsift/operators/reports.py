@@ -190,9 +190,15 @@ def top_k(df: DataFrame, k: int = 5) -> DataFrame:
 
 
 def dashboard_cube(df: DataFrame, menu: DataFrame, dims: Sequence[str] = ("category", "location", "payment_method")) -> DataFrame:
-    """Revenue, orders and average order value for every subset of the slicer dimensions."""
-    src = category_of(df, menu, unknown=PLACEHOLDER, other="Other")
-    cube = src.cube(*dims).agg(revenue().alias("revenue"), orders().alias("orders"), *[F.grouping(d).alias(f"__g_{d}") for d in dims])
+    """Revenue, orders and average order value for every subset of the slicer dimensions.
+
+    Transaction ids are unique in ``df``, so orders add up: the rows are
+    summed by item and slicers first, and only these sums are cubed.
+    """
+    own = [d for d in dims if d != "category"]
+    sums = df.groupBy("item", *own).agg(F.sum("total_spent").alias("revenue"), F.count("transaction_id").alias("orders"))
+    src = category_of(sums, menu, unknown=PLACEHOLDER, other="Other")
+    cube = src.cube(*dims).agg(F.sum("revenue").cast(MONEY_SUM).alias("revenue"), F.sum("orders").alias("orders"), *[F.grouping(d).alias(f"__g_{d}") for d in dims])
     out = [F.when(F.col(f"__g_{d}") == 1, F.lit("(all)")).otherwise(F.col(d)).alias(d) for d in dims]
     aov = F.try_divide(F.col("revenue").cast("double"), F.col("orders"))
     return cube.select(*out, "revenue", "orders", aov.alias("avg_order_value"))

@@ -8,15 +8,18 @@ cuts the long lineage of chained repair rules before any report filters it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillsift.operators import cleaning, dedup, repair
 from tillsift.operators.deliveries import parsed_with_arrival, upsert_latest
 from tillsift.plans.prepared import canonical_vocabulary, finalize, menu, sales_audit, typed_for_cleaning
 from tillsift.session import work_root
 from tillsift.sources.csv_lines import quarantine_lines
-from tillsift.sources.sinks import append_rows, live_table, publish_table, snapshot_table, stage_copy, unique_suffix
+from tillsift.sources.sinks import append_rows, live_table, overwrite_table, publish_table, snapshot_table, stage_copy, unique_suffix
 from tillsift.sources.tables import SALES_COLUMNS, published_sales, raw_sales, scan_table
 
 
@@ -37,7 +40,7 @@ def _staged(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw export to the published typed table with the reference's repair order."""
+    """Raw export to the published typed table with the four-item price lookup and catch-all item rules."""
     root, staging = _staged(spark, data_dir)
     clean = clean_sales(staging, canonical_vocabulary(spark, data_dir), "parity")
     return publish_table(clean, root, "sales_clean", audit=sales_audit)
@@ -50,6 +53,46 @@ def clean_transactions_complete(spark: SparkSession, data_dir: str) -> DataFrame
     return publish_table(clean, root, "sales_clean_complete", audit=sales_audit)
 
 
+def repair_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell that the cleaning of the raw export fills in, with the rule that fills it.
+
+    The log is published next to the cleaned table.
+    """
+    typed = dedup.dedup_keep_first(typed_for_cleaning(raw_sales(spark, data_dir), canonical_vocabulary(spark, data_dir)))
+    log = repair.filled_cells(cleaning.to_published_types(repair.repair_with_steps(typed), [f"{c}_step" for c in repair.REPAIR_COLUMNS]))
+    return publish_table(log, work_root(spark, data_dir), "sales_clean_repairs")
+
+
+def consolidate_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed row per transaction from the published sales, else the deliveries, else the export.
+
+    Ids that stand on several rows of a source after its cleaning are
+    conflicts; those rows go to a table of their own.
+    """
+    root, vocab = work_root(spark, data_dir), canonical_vocabulary(spark, data_dir)
+    sources = {
+        "published": published_sales(spark, data_dir),
+        "deliveries": clean_sales(merge_deliveries(spark, data_dir, root).select(*SALES_COLUMNS), vocab),
+        "export": clean_sales(raw_sales(spark, data_dir), vocab),
+    }
+    tagged = [df.withColumns({"source": F.lit(name), "place": F.lit(i)}) for i, (name, df) in enumerate(sources.items())]
+    rows = reduce(DataFrame.unionByName, tagged)
+    same_source = F.count(F.lit(1)).over(Window.partitionBy("transaction_id", "source"))
+    rows = stage_copy(rows.withColumn("copies", same_source), f"{root}/staging/sales_history-{unique_suffix()}")
+    publish_table(rows.filter("copies > 1").drop("copies", "place"), root, "sales_history_conflicts")
+    first = F.row_number().over(Window.partitionBy("transaction_id").orderBy("place"))
+    history = rows.filter("copies = 1").withColumn("choice", first).filter("choice = 1").select(*SALES_COLUMNS, "source")
+    return publish_table(history, root, "sales_history", audit=dedup.check_primary_key)
+
+
+def reload_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the rows of the all-text sales table with the published sales, as text."""
+    root = work_root(spark, data_dir)
+    if live_table(spark, root, "sales_raw") is None:
+        publish_table(raw_sales(spark, data_dir), root, "sales_raw")
+    return overwrite_table(published_sales(spark, data_dir), root, "sales_raw")
+
+
 def repair_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-menu repair passes until one fills nothing, with the number of passes on every row."""
     typed = dedup.dedup_keep_first(typed_for_cleaning(raw_sales(spark, data_dir), canonical_vocabulary(spark, data_dir)))
@@ -120,12 +163,23 @@ def publish_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_deliveries(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Parse the delivered lines, publish their quarantine, and merge the rows into the
-    table of latest versions by transaction_id; returns that table."""
+    """Merge the deliveries not merged before into the table of latest versions by
+    transaction_id, and publish the quarantine of all; returns the merged table.
+
+    Deliveries are noted as merged last.  After a crash before that they are
+    merged again, which changes nothing.
+    """
     lines = scan_table(spark, data_dir, "sales_csv_lines")
+    latest, done = live_table(spark, root, "sales_raw_latest"), live_table(spark, root, "merged_deliveries")
+    new = lines
+    if latest is not None and done is not None:
+        new = lines.join(done, "delivery_id", "left_anti")
+        if new.isEmpty():
+            return latest
     publish_table(quarantine_lines(lines), root, "sales_quarantine")
-    merged = upsert_latest(live_table(spark, root, "sales_raw_latest"), parsed_with_arrival(lines))
-    return publish_table(merged, root, "sales_raw_latest", audit=lambda df: dedup.check_primary_key(df))
+    merged = publish_table(upsert_latest(latest, parsed_with_arrival(new)), root, "sales_raw_latest", audit=dedup.check_primary_key)
+    publish_table(lines.select("delivery_id").distinct(), root, "merged_deliveries")
+    return merged
 
 
 def refresh_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,7 +294,20 @@ def _double_load_sql() -> str:
         SELECT DISTINCT * FROM s WHERE {keep}"""
 
 
+_HISTORY = f"""
+    WITH s AS (SELECT *, 'published' AS source, 1 AS place FROM sales_published
+               UNION ALL SELECT *, 'deliveries', 2 FROM ({_refresh_sql()})
+               UNION ALL SELECT *, 'export', 3 FROM ({_clean_sql(_PARITY_REPAIRED, "r7")})),
+         c AS (SELECT *, count(*) OVER (PARTITION BY transaction_id, source) AS copies FROM s)
+    SELECT * EXCLUDE (place, copies) FROM c WHERE copies = 1
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY place) = 1"""
+
 SQL = {
+    "consolidate_sales_history": _HISTORY,
+    "reload_raw_table": """
+        SELECT transaction_id, item, CAST(quantity AS VARCHAR) AS quantity, CAST(price_per_unit AS VARCHAR) AS price_per_unit,
+               CAST(total_spent AS VARCHAR) AS total_spent, payment_method, location, strftime(transaction_date, '%Y-%m-%d') AS transaction_date
+        FROM sales_published""",
     "publish_sales_table": "SELECT * FROM sales_published",
     "clean_transactions": _clean_sql(_PARITY_REPAIRED, "r7"),
     "clean_transactions_complete": _clean_sql(_COMPLETE_REPAIRED, "r4"),

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 
 def all_sql() -> dict[str, str]:
-    from tillsift.plans import cleaning, delivery_jobs, raw_jobs, report_jobs
+    from tillsift.plans import cleaning, delivery_jobs, raw_jobs, report_jobs, stream_jobs
 
     out: dict[str, str] = {}
-    for mod in (raw_jobs, cleaning, report_jobs, delivery_jobs):
+    for mod in (raw_jobs, cleaning, report_jobs, delivery_jobs, stream_jobs):
         out.update(getattr(mod, "SQL", {}))
     return out

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsift.operators import profiling, repair, reports
+from tillsift.operators import forecast, profiling, repair, reports
 from tillsift.plans.prepared import menu
 from tillsift.session import work_root
-from tillsift.sources.sinks import publish_table
+from tillsift.sources.sinks import publish_table, stage_copy, unique_suffix
 from tillsift.sources.tables import published_sales
 
 
@@ -170,6 +170,21 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(reports.dashboard_cube(sales, menu(spark, data_dir)), root, "dashboard_cube")
 
 
+def forecast_item_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each item to stock for the four weeks after the latest sale.
+
+    The errors of the same method over the latest four weeks are published
+    as ``forecast_errors``.
+    """
+    root = work_root(spark, data_dir)
+    days = stage_copy(forecast.daily_units(published_sales(spark, data_dir)), f"{root}/staging/daily_units-{unique_suffix()}")
+    first, last = days.agg(F.min("transaction_date"), F.max("transaction_date")).first()
+    if last is None:
+        return spark.createDataFrame([], "item string, transaction_date date, units double")
+    publish_table(forecast.held_out_errors(days, first, last), root, "forecast_errors")
+    return forecast.forecast_units(days, first, last)
+
+
 def predict_missing_item(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the item of rows whose item is the placeholder, from a model trained on known rows."""
     from tillsift.operators.prediction import predict_missing_item as predict

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class PublishRefused(RuntimeError):
@@ -107,6 +108,15 @@ def publish_table(
     return version
 
 
+def overwrite_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace all rows of a published table; it keeps its columns, their order and types.
+
+    The earlier rows stay live until the new ones are written completely.
+    """
+    schema = live_table(df.sparkSession, root, name).schema
+    return publish_table(df.select(*[F.col(c.name).cast(c.dataType) for c in schema]), root, name)
+
+
 def _point_to(spark: SparkSession, pointer: str, path: str) -> None:
     """Replace a pointer file in one step, by renaming a complete new one over it."""
     fs, target, jvm = _fs(spark, pointer)
