@@ -137,6 +137,18 @@ def test_near_duplicates(spark):
     assert got == {5: 5, 6: 5, 7: 7, 8: 8, 9: 9, 10: 10, 11: 10, 12: 12, 13: 10} | {i: i for i in ODD}
 
 
+def test_near_duplicates_that_only_one_document_joins(spark):
+    # Each copy has two changed words of its own: 0.82 like the first document, but 0.67 like each other.
+    base = words(1, 104)
+    text = {0: base}
+    for i in range(1, 201):
+        text[i] = list(base)
+        for at in random.Random(i).sample(range(6, 98, 6), 2):
+            text[i][at] = f"own{i}x{at}"
+    got = order_minhash.near_duplicates(docs(spark, {i: " ".join(w) for i, w in text.items()})).collect()
+    assert {r["component_id"] for r in got} == {0}
+
+
 def _vectors(spark, matrix: np.ndarray):
     rows = [(i, v.tolist()) for i, v in enumerate(matrix)]
     odd = [(9000, None), (9020, [0.0] * 16), (9040, [float("nan")] * 16), (9060, [None] * 16), (9080, [])]

@@ -6,11 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillsift.llm.components import connected_components
 from tillsift.llm.shared import only_ids, stored
 
 SMALL_BUCKET = 12
+SLACK = 1e-6  # so that rounding never rules out a pair at the threshold
 # Each mask puts the ids of a bucket in another order, whose first id leads.
 MASKS = [i * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for i in range(1, 9)]
 
@@ -28,16 +30,39 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
     return stored(only_ids(keys, leaders.select("bucket"), "bucket").join(leaders, "bucket"), "buckets")
 
 
-def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame], size_ratio: float) -> DataFrame:
-    """Links (a, b) that join the truly similar members of the same buckets.
+def _rare_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different components whose sets may reach the Jaccard ``similarity``.
+
+    ``sets`` has a row (id, component, token) per member of each set.  With
+    every set in one order, rarest token first, similar sets share a token
+    early on: behind the first one they share, both must still hold the whole
+    common part.  That rules out texts that differ in their rare tokens, so no
+    similar pair is lost and few others are made.
+    """
+    whole = Window.partitionBy("id")
+    counted = sets.join(sets.groupBy("token").agg(F.count("*").alias("uses")), "token")
+    ranked = counted.withColumn("size", F.count("*").over(whole)).withColumn("rest", F.col("size") + 1 - F.row_number().over(whole.orderBy("uses", "token")))
+    early = stored(ranked.filter((F.col("uses") > 1) & (F.col("rest") + SLACK >= similarity * F.col("size"))).drop("uses"), "rare")
+    # Of two components at a token at least one is not the most frequent there.
+    shares = early.groupBy("token", "component").agg(F.count("*").alias("n")).groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
+    others = early.join(shares.filter("components > 1"), "token").filter("component <> main").drop("main", "components")
+    enough = F.least("rest", "their_rest") * (1 + similarity) + SLACK >= similarity * (F.col("size") + F.col("their_size"))
+    theirs = early.select("token", F.col("id").alias("b"), F.col("component").alias("theirs"), F.col("size").alias("their_size"), F.col("rest").alias("their_rest"))
+    return others.join(theirs, "token").filter((F.col("component") != F.col("theirs")) & enough).select(F.col("id").alias("a"), "b")
+
+
+def link_members(members: DataFrame, tokens: Callable[[DataFrame], DataFrame], verify: Callable[[DataFrame], DataFrame], similarity: float, size_ratio: float) -> DataFrame:
+    """Links (a, b) that join all truly similar members of the same buckets.
 
     ``members`` comes from ``shared_buckets``; ``verify`` keeps the truly
-    similar of given pairs (a, b).  First every member is compared with its
-    bucket's leader, a different one in each bucket.  What these links join
-    needs no further comparison.  The rest is compared pair by pair in small
-    buckets, and with eight more leaders in large ones, where similar texts
-    have many ways to be linked; so work stays in proportion to the members.
-    Sizes further apart than ``size_ratio`` rule a pair out beforehand.
+    similar of given pairs (a, b), whose sets of ``tokens`` (id, token) have a
+    Jaccard similarity of ``similarity`` at least.  First every member is
+    compared with its bucket's leader, a different one in each bucket.  What
+    these links join needs no further comparison.  The rest is compared pair
+    by pair in small buckets, and with eight more leaders in large ones.  The
+    members of large buckets that are still apart then meet by their rarest
+    tokens, which finds every similar pair without listing all pairs.  Sizes
+    further apart than ``size_ratio`` rule a pair out beforehand.
     """
     sizes = members.select("id", "size").distinct()
 
@@ -56,4 +81,12 @@ def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame], s
     large = split.filter(F.col("members") > SMALL_BUCKET).select("bucket", F.explode(F.array_distinct(F.array(*[f"leader{i}" for i in range(len(MASKS))]))).alias("a"))
     led = large.join(groups.toDF("a", "leading"), "a", "left").withColumn("leading", F.coalesce("leading", "a"))
     more = named.join(led, "bucket").filter("component <> leading").select("a", F.col("id").alias("b"))
-    return first.union(links(pairs.union(more)))
+    found = first.union(links(pairs.union(more)))
+
+    joined = stored(connected_components(found), "groups")
+    left = members.filter(F.col("members") > SMALL_BUCKET).select("bucket", "id").join(joined, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
+    apart = left.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+    apart = stored(left.join(apart, "bucket", "left_semi").select("id", "component").distinct(), "apart")
+    if apart.isEmpty():
+        return found
+    return found.union(links(_rare_pairs(stored(tokens(apart.select("id")).join(apart, "id"), "tokens"), similarity)))

@@ -145,6 +145,18 @@ def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b").mapInArrow(check, "a bigint, b bigint")
 
 
+def _all_kmers(texts: DataFrame) -> DataFrame:
+    """A row (id, token) for each labelled k-mer of every text."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, text in zip(batch.column("id").to_pylist(), batch.column("text")):
+                found = kmers(text.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), number, np.int64)), pa.array(found.view(np.int64))], ["id", "token"])
+
+    return texts.select("id", "text").mapInArrow(explode, "id bigint, token bigint")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose five-word shingles align to 0.8 or more.
 
@@ -162,7 +174,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     ids = stored(members.select("id").distinct(), "ids")
     texts = stored(only_ids(docs.select(F.col("doc_id").alias("id"), "text"), ids), "texts")
-    links = link_members(members, lambda pairs: _verified(texts, pairs), SIMILARITY)
+    links = link_members(members, lambda some: _all_kmers(only_ids(texts, some)), lambda pairs: _verified(texts, pairs), SIMILARITY, SIMILARITY)
     groups = connected_components(links)
     found = same.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", F.coalesce("component_id", "first").alias("component_id"))
     return (
