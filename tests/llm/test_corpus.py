@@ -170,6 +170,20 @@ def test_vector_links(spark):
     assert all(got[400 + i]["component_id"] == got[50 + i]["component_id"] for i in range(50))
 
 
+def test_dense_groups_of_vectors_are_linked(spark):
+    # Two groups, 0.99 alike inside and 0.96 between: each vector's nearest ones are all of its own group.
+    rng = np.random.default_rng(3)
+    matrix = 0.015 * rng.normal(size=(600, 16))
+    matrix[:, 0] += 1
+    matrix[300:, 1] += 0.25
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    links = (unit.astype(np.float32).astype(float) @ unit.T >= 0.95).sum(axis=1) - 1
+    assert links.min() > 400
+    got = {r["vec_id"]: r for r in vector_links.similar_vectors(_vectors(spark, unit)[0]).collect()}
+    assert {got[i]["component_id"] for i in range(600)} == {0}
+    assert np.abs(np.array([got[i]["n_links"] for i in range(600)]) - links).max() <= 1
+
+
 def test_vector_search(spark):
     matrix = np.random.default_rng(2).normal(size=(900, 16)).astype(np.float32).astype(float)
     matrix[7] = matrix[3]

@@ -131,12 +131,12 @@ class SmallWorld:
         return np.where(found >= 0, self.order[found], -1), scores
 
     def audit(self, least: float, sample: int = 256) -> float:
-        """Share of a sample that finds its nearest vector above ``least`` by searching, itself included."""
+        """Share of a sample that finds all vectors at ``least`` or above, as far as the beam holds them."""
         rows = np.random.default_rng(6).choice(len(self.vectors), min(sample, len(self.vectors)), replace=False)
         true = self.vectors[rows] @ self.vectors.T >= least
         found, scores = self._search(self.vectors[rows], 0, self.beam)
         hits = ((scores >= least) & (found >= 0)).sum(axis=1)
-        return float((hits >= np.minimum(true.sum(axis=1), 4)).mean())
+        return float((hits >= np.minimum(true.sum(axis=1), self.beam)).mean())
 
 
 def _units(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -152,8 +152,9 @@ def _save_shards(vectors: DataFrame, folder: str, shards: int) -> list[str]:
     def build(rows: pa.Table) -> pa.Table:
         exact = _units(rows["vector"])
         graph = SmallWorld(exact)
-        while graph.audit(COSINE) < 0.995 and graph.beam < 1024:
-            graph.beam *= 2  # wider beams find more, at more work per search
+        while graph.beam and graph.audit(COSINE) < 0.995:
+            # Wider beams find more, at more work per search; with none, all vectors are compared.
+            graph.beam = 2 * graph.beam if graph.beam < 1024 else 0
         system, root = open_store(folder)
         system.create_dir(root, recursive=True)
         name = f"{rows['shard'][0].as_py()}-{uuid.uuid4().hex}.npz"
@@ -180,21 +181,54 @@ def _load(path: str) -> tuple[np.ndarray, np.ndarray, SmallWorld]:
     return data["ids"], data["exact"], graph
 
 
+def _shard_links(wanted: np.ndarray, exact: np.ndarray, graph: SmallWorld) -> Iterator[tuple[int, np.ndarray]]:
+    """Places of wanted vectors, each with the places of all vectors of a shard that it links with.
+
+    A search that returns links only may have left out more of them, so such a
+    vector is compared with the whole shard, block by block.
+    """
+    full = np.ones(len(wanted), bool)
+    if graph.beam:
+        found, scores = graph.search(wanted)
+        near = (scores >= COSINE - 1e-4) & (found >= 0)
+        full = near.all(axis=1)
+        row, column = np.nonzero(near & ~full[:, None])
+        other = found[row, column]
+        link = np.einsum("nd,nd->n", wanted[row], exact[other]) >= COSINE
+        places, starts = np.unique(row[link], return_index=True)
+        yield from zip(places.tolist(), np.split(other[link], starts[1:]))
+    rest = np.flatnonzero(full)
+    for at in range(0, len(rest), 128):
+        block = rest[at : at + 128]
+        for place, cosines in zip(block.tolist(), wanted[block] @ exact.T):
+            yield place, np.flatnonzero(cosines >= COSINE)
+
+
 def _found_links(vectors: DataFrame, files: list[str]) -> DataFrame:
-    """Links (a, b) that searching every shard's graph with every vector finds."""
+    """Links (a, b) that join what searching every shard with every vector links.
+
+    Vectors of a shard that earlier links of the same task have joined are
+    named by one of them, so a dense group gives about one link per member.
+    """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined: dict[str, np.ndarray] = {}
         for batch in (b for b in batches if len(b)):
             wanted, own = _units(batch.column("vector")), batch.column("id").to_numpy()
             for path in files:
                 ids, exact, graph = _load(path)
+                groups = joined.setdefault(path, np.arange(len(ids)))
                 for at in range(0, len(own), 1024):
-                    part = wanted[at : at + 1024]
-                    found, scores = graph.search(part)
-                    row, column = np.nonzero((scores >= COSINE - 1e-4) & (found >= 0))
-                    other = found[row, column]
-                    link = (np.einsum("nd,nd->n", part[row], exact[other]) >= COSINE) & (own[at + row] != ids[other])
-                    yield pa.RecordBatch.from_arrays([pa.array(own[at + row][link]), pa.array(ids[other][link])], ["a", "b"])
+                    left, right = [], []
+                    for place, others in _shard_links(wanted[at : at + 1024], exact, graph):
+                        heads = np.unique(groups[others])
+                        left.append(np.full(len(heads), own[at + place]))
+                        right.append(ids[heads])
+                        if len(heads) > 1:
+                            groups[np.isin(groups, heads)] = heads[0]
+                    if left:
+                        a, b = np.concatenate(left), np.concatenate(right)
+                        yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
 
     return vectors.mapInArrow(search, "a bigint, b bigint")
 
