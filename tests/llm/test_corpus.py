@@ -224,6 +224,17 @@ def test_repeated_passages(spark):
     assert all(text[r["doc_id"]][r["start"] : r["end"]] in text[r["other_doc_id"]] for r in got)
 
 
+def test_passages_whose_chunks_stand_elsewhere(spark):
+    # The first document holds every other chunk of the passage, each apart from the rest.
+    passage = " ".join(words(55, 60))
+    ends = [0, *chunk_dedup.chunk_ends(passage.encode()).tolist()]
+    pieces = [passage[max(0, a - 16) : b] for a, b in zip(ends, ends[1:])][1::2]
+    text = {1: " ".join(p + " ".join(words(100 + i, 9)) for i, p in enumerate(pieces))}
+    text |= {i: f"{' '.join(words(i, 30))} {passage} {' '.join(words(-i, 30))}" for i in (2, 3)}
+    got = chunk_dedup.repeated_passages(docs(spark, text)).collect()
+    assert {(r["doc_id"], r["other_doc_id"], r["removed"]) for r in got} == {(2, 3, False), (3, 2, True)}
+
+
 def test_mixing(spark):
     text = {i: " ".join(words(i, 50 + i)) for i in range(60)} | ODD
     got = mixing.mix(docs(spark, text)).collect()

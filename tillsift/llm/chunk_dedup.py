@@ -1,8 +1,9 @@
 """Repeated passages by content-defined chunking.
 
 A gear rolling hash cuts texts where their own bytes say so, hence a passage
-is cut alike wherever it stands, whatever was inserted before it.  Chunks meet
-by digest; neighbouring chunks that other documents repeat form a passage.
+is cut alike wherever it stands, whatever was inserted before it.  The
+bytes on either side of each cut meet by digest, long enough that only a true
+repeat agrees; those that other documents repeat form passages where they touch.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from tillsift.llm.shared import stored
 
 GEAR = np.random.default_rng(3).integers(0, 2**16, 256, np.uint16)
 CUT_BITS = 5
-# The cuts hide some 80 bytes at a passage's ends, so a passage of 50 words
-# keeps well over this many bytes in whole chunks.
+# A repeat is this long at least.  One cut inside a passage of 50 words, some
+# 300 bytes, has as many bytes of the passage before or behind it.
 MIN_BYTES = 110
 
 
@@ -42,26 +43,32 @@ def chunk_ends(data: bytes) -> np.ndarray:
     return np.union1d(np.flatnonzero(cut) + 1, [len(data)])
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``digest``, ``start`` and ``end`` (bytes of the UTF-8 text) of every chunk."""
+def _spans(ends: np.ndarray, length: int) -> np.ndarray:
+    """Start and end of the ``length`` bytes before and behind each cut, and of longer chunks, which these do not cover."""
+    cuts = np.concatenate([[0], ends])
+    behind, before = cuts[cuts + length <= cuts[-1]], cuts[cuts >= length]
+    long = np.flatnonzero(np.diff(cuts) > length)
+    starts = np.concatenate([behind, before - length, cuts[long]])
+    return np.unique(np.stack([starts, np.concatenate([behind + length, before, cuts[long + 1]])], axis=1), axis=0)
+
+
+def spans(docs: DataFrame, length: int) -> DataFrame:
+    """``doc_id``, ``digest``, ``start`` and ``end`` (bytes of the UTF-8 text) of the spans at every cut."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                ends = []
+                found = []
                 digests = bytearray()
                 for text in part.column("text"):
                     data = text.as_buffer().to_pybytes()
-                    ends.append(chunk_ends(data))
-                    begin = 0
-                    for end in ends[-1].tolist():
-                        digests += blake2b(data[begin:end], digest_size=8).digest()
-                        begin = end
-                starts = [np.concatenate([[0], e[:-1]]) for e in ends if len(e)]
-                owners = np.repeat(part.column("doc_id").to_numpy(zero_copy_only=False), [len(e) for e in ends])
-                if starts:
-                    yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(np.frombuffer(digests, np.int64)), pa.array(np.concatenate(starts), pa.int64()), pa.array(np.concatenate(ends), pa.int64())], ["doc_id", "digest", "start", "end"])
+                    found.append(_spans(chunk_ends(data), length))
+                    for start, end in found[-1].tolist():
+                        digests += blake2b(data[start:end], digest_size=8).digest()
+                owners = np.repeat(part.column("doc_id").to_numpy(zero_copy_only=False), [len(f) for f in found])
+                places = np.concatenate(found)
+                yield pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), pa.array(np.frombuffer(digests, np.int64)), pa.array(places[:, 0], pa.int64()), pa.array(places[:, 1], pa.int64())], ["doc_id", "digest", "start", "end"])
 
     texts = docs.filter("length(text) > 0").select("doc_id", F.col("text").cast("binary").alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, digest bigint, start bigint, end bigint")
@@ -71,17 +78,18 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Passages that stand in more than one document.
 
     Reads ``doc_id`` and ``text`` only.  Returns one row per passage and
-    document: ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text, at
-    chunk ends), ``other_doc_id`` (another document that
-    holds it, or part of it) and
-    ``removed``, false in the document with the smallest doc_id, which keeps
+    document: ``doc_id``, ``start`` and ``end`` (bytes of the UTF-8 text),
+    ``other_doc_id`` (the document that holds most of it, of those that come
+    first or last with a part of ``min_bytes``) and ``removed``, false in the document with the smallest doc_id, which keeps
     the passage.  Texts that are null, empty or without repeats have no row.
     """
-    cut = stored(chunks(docs), "chunks")
+    cut = stored(spans(docs, min_bytes), "spans")
     repeated = cut.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    found = cut.join(repeated, "digest").select("doc_id", "start", "end", (F.col("doc_id") != F.col("first")).alias("removed"), "first", "last")
-    in_text = Window.partitionBy("doc_id").orderBy("start")
-    breaks = F.coalesce((F.lag("end").over(in_text) != F.col("start")) | (F.lag("removed").over(in_text) != F.col("removed")), F.lit(True))
-    runs = found.withColumn("breaks", breaks.cast("int")).withColumn("run", F.sum("breaks").over(in_text))
-    passages = runs.groupBy("doc_id", "run", "removed").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.when(F.col("removed"), F.min("first")).otherwise(F.max("last")).alias("other_doc_id"))
-    return passages.filter(F.col("end") - F.col("start") >= min_bytes).select("doc_id", "start", "end", "other_doc_id", "removed")
+    removed = F.col("doc_id") != F.col("first")
+    found = cut.join(repeated, "digest").select("doc_id", "start", "end", removed.alias("removed"), F.when(removed, F.col("first")).otherwise(F.col("last")).alias("other"))
+    in_text = Window.partitionBy("doc_id", "removed").orderBy("start", "end")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    runs = found.withColumn("breaks", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int")).withColumn("run", F.sum("breaks").over(in_text))
+    shares = runs.groupBy("doc_id", "removed", "run", "other").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.count("*").alias("spans"))
+    passages = shares.groupBy("doc_id", "removed", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.max_by("other", F.struct("spans", -F.col("other"))).alias("other_doc_id"))
+    return passages.select("doc_id", "start", "end", "other_doc_id", "removed")
