@@ -235,6 +235,15 @@ def test_passages_whose_chunks_stand_elsewhere(spark):
     assert {(r["doc_id"], r["other_doc_id"], r["removed"]) for r in got} == {(2, 3, False), (3, 2, True)}
 
 
+def test_every_passage_of_fifty_words_is_found(spark):
+    text = {}
+    for i in range(0, 1000, 2):
+        passage = " ".join(words(5000 + i, 50))
+        text |= {j: f"{' '.join(words(10_000 + j, 20))} {passage} {' '.join(words(20_000 + j, 20))}" for j in (i, i + 1)}
+    got = {(r["doc_id"], r["other_doc_id"]) for r in chunk_dedup.repeated_passages(docs(spark, text)).collect()}
+    assert got == {(i, i ^ 1) for i in range(1000)}
+
+
 def test_mixing(spark):
     text = {i: " ".join(words(i, 50 + i)) for i in range(60)} | ODD
     got = mixing.mix(docs(spark, text)).collect()
