@@ -124,12 +124,14 @@ def test_credentials(spark):
         4: "see https://example.org/page",
         5: "secret=token: abcdefgh and " + "0f" * 12,
         6: f"{key} " + "x " * 400 + opaque,
+        7: f"token={'q' * 1000} https://example.org/{'p' * 700} login=someone",
     }
     got = {r["doc_id"]: [[(s["kind"], s["start"], s["end"]) for s in r[c]] for c in ("strong", "linked")] for r in credentials.find_credentials(docs(spark, text | ODD)).collect()}
     assert got[1] == [[("assign", 3, 23), ("access", 36, 56)], []]
     assert got[2] == [[("access", 0, 20)], [("opaque", 26, 66)]]
     assert got[3] == got[4] == [[], []] and got[6][1] == []
     assert got[5] == [[("hex", 27, 51)], []]
+    assert got[7] == [[("assign", 0, 1006)], [("endpoint", 1007, 1727)]]
     assert got.pop(95) == [[("hex", 0, 5000)], []]
     assert all(got[i] == [[], []] for i in ODD if i != 95)
 

@@ -64,13 +64,13 @@ def find_credentials(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     found = stored(found.withColumn("weak", outside), "credentials")
 
     role = F.create_map(*[F.lit(x) for pair in ROLES.items() for x in pair])[F.col("part.kind")]
-    parts = lambda spans: found.filter("size(weak) > 0").select("doc_id", F.explode(spans).alias("part")).withColumns({"role": role, "at": F.expr(f"part.start div {scope}")})
-    near = parts(F.concat("strong", "weak")).select("doc_id", F.col("part.start").alias("near"), F.col("role").alias("near_role"), F.explode(F.array(F.col("at") - 1, F.col("at"), F.col("at") + 1)).alias("at"))
-    completes = (F.abs(F.col("part.start") - F.col("near")) <= scope) & (F.col("role") != F.col("near_role")) & ((F.col("role") == "secret") | (F.col("near_role") == "secret"))
-    weak_parts = parts("weak").alias("w")
+    parts = lambda spans: found.filter("size(weak) > 0").select("doc_id", F.explode(spans).alias("part")).withColumns({"role": role, "from": F.expr(f"part.start div {scope}"), "to": F.expr(f"part.end div {scope}")})
+    near = parts(F.concat("strong", "weak")).select("doc_id", F.col("part").alias("near"), F.col("role").alias("near_role"), F.explode(F.sequence(F.col("from") - 1, F.col("to") + 1)).alias("at"))
+    completes = (F.greatest("part.start", "near.start") - F.least("part.end", "near.end") <= scope) & (F.col("role") != F.col("near_role")) & ((F.col("role") == "secret") | (F.col("near_role") == "secret"))
+    weak_parts = parts("weak").withColumn("at", F.explode(F.sequence("from", "to"))).alias("w")
     linked = (
         weak_parts.join(near.alias("n"), (F.col("w.doc_id") == F.col("n.doc_id")) & (F.col("w.at") == F.col("n.at")) & completes, "left_semi")
-        .groupBy("doc_id").agg(F.array_sort(F.collect_list("part")).alias("linked"))
+        .groupBy("doc_id").agg(F.array_sort(F.collect_set("part")).alias("linked"))
     )
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     return found.drop("weak").join(linked, "doc_id", "left").withColumn("linked", F.coalesce("linked", empty))
