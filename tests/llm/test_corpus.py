@@ -109,6 +109,7 @@ def test_lines_that_differ_at_their_start_or_without_spaces(spark):
     # Made-up addresses, once with http and once with https.
     rest = ["".join(words(300 + i, 16)) for i in range(20)]
     text = {i: f"http://{r}" for i, r in enumerate(rest)} | {100 + i: f"https://{r}" for i, r in enumerate(rest)}
+    text |= {98: "-" * 10, 198: "-" * 20}  # rulers of any length have the same shingles
     got = {r["doc_id"]: r["n_removed"] for r in line_dedup.repeated_lines(docs(spark, text)).collect()}
     assert got == {i: int(i >= 100) for i in text}
 

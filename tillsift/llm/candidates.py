@@ -24,7 +24,7 @@ def _first_id(mask: int) -> Column:
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
-    """Store the rows of ``keys`` (bucket, id, size) that share a bucket, with its number of members and a ``leader``."""
+    """Store the rows of ``keys`` (bucket, id) that share a bucket, with its number of members and a ``leader``."""
     leaders = keys.groupBy("bucket").agg(_first_id(0).alias("leader"), F.count("*").alias("members")).filter("members > 1")
     leaders = stored(leaders, "leaders")
     return stored(only_ids(keys, leaders.select("bucket"), "bucket").join(leaders, "bucket"), "buckets")
@@ -51,7 +51,7 @@ def _rare_pairs(sets: DataFrame, similarity: float) -> DataFrame:
     return others.join(theirs, "token").filter((F.col("component") != F.col("theirs")) & enough).select(F.col("id").alias("a"), "b")
 
 
-def link_members(members: DataFrame, tokens: Callable[[DataFrame], DataFrame], verify: Callable[[DataFrame], DataFrame], similarity: float, size_ratio: float) -> DataFrame:
+def link_members(members: DataFrame, sizes: DataFrame, tokens: Callable[[DataFrame], DataFrame], verify: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
     """Links (a, b) that join all truly similar members of the same buckets.
 
     ``members`` comes from ``shared_buckets``; ``verify`` keeps the truly
@@ -61,15 +61,14 @@ def link_members(members: DataFrame, tokens: Callable[[DataFrame], DataFrame], v
     these links join needs no further comparison.  The rest is compared pair
     by pair in small buckets, and with eight more leaders in large ones.  The
     members of large buckets that are still apart then meet by their rarest
-    tokens, which finds every similar pair without listing all pairs.  Sizes
-    further apart than ``size_ratio`` rule a pair out beforehand.
+    tokens, which finds every similar pair without listing all pairs.  ``sizes``
+    (id, size) counts each set's tokens; sizes further apart than
+    ``similarity`` rule a pair out beforehand.
     """
-    sizes = members.select("id", "size").distinct()
-
     def links(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct()
         sized = ordered.join(sizes.toDF("a", "x"), "a").join(sizes.toDF("b", "y"), "b")
-        close = F.least("x", "y") >= size_ratio * F.greatest("x", "y")
+        close = F.least("x", "y") + SLACK >= similarity * F.greatest("x", "y")
         return stored(verify(sized.filter(close).select("a", "b")), "links")
 
     first = links(members.select(F.col("leader").alias("a"), F.col("id").alias("b")))

@@ -170,11 +170,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     same = signed.filter("size > 0").select("id", "digest").join(classes, "digest").select("id", "first")
     same = stored(same, "same")
     members = shared_buckets(
-        signed.join(same.filter("id = first").select("id"), "id").select("id", "size", F.explode("bands").alias("bucket"))
+        signed.join(same.filter("id = first").select("id"), "id").select("id", F.explode("bands").alias("bucket"))
     )
     ids = stored(members.select("id").distinct(), "ids")
     texts = stored(only_ids(docs.select(F.col("doc_id").alias("id"), "text"), ids), "texts")
-    links = link_members(members, lambda some: _all_kmers(only_ids(texts, some)), lambda pairs: _verified(texts, pairs), SIMILARITY, SIMILARITY)
+    links = link_members(members, signed.select("id", "size"), lambda some: _all_kmers(only_ids(texts, some)), lambda pairs: _verified(texts, pairs), SIMILARITY)
     groups = connected_components(links)
     found = same.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", F.coalesce("component_id", "first").alias("component_id"))
     return (
