@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsift.llm import chunk_dedup, credentials, language_id, line_dedup, mixing, order_minhash, packing, vector_links, vector_search, warc
+from tillsift.llm import byte_bpe, chunk_dedup, credentials, fill_in_middle, language_id, line_dedup, mixing, order_minhash, packing, vector_codes, vector_links, vector_search, warc
 from tillsift.llm.shared import stored, table, work_path
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out() -> Column:
@@ -85,3 +86,31 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the weighted mix of sources takes from each document."""
     return mixing.mix(table(spark, data_dir, "documents", "doc_id", "text", "source"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four codebook entries, with what the code loses and a digest of the codebooks."""
+    vectors = table(spark, data_dir, "embeddings", "vec_id", "embedding", "label")
+    books = vector_codes.fit(vectors)
+    digest = sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    codes = vector_codes.with_label_errors(vector_codes.encode(vectors, books))
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def middle_last_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, and a check that the text can be rebuilt."""
+    found = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents", "doc_id", "text"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's byte-level token ids, and what they decode to, as digests."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode(table(spark, data_dir, "documents", "doc_id", "text"), ranks)
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
+    )

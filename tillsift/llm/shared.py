@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
+from typing import Any
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,3 +51,24 @@ def only_ids(df: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
     ``df``; more are met by an ordinary join.
     """
     return df.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, column, "left_semi")
+
+
+class Remembered(dict):
+    """Results of ``make`` by their argument, for ``size`` to twice ``size`` of them.
+
+    When it is full, the newer half becomes the older one, and what is still
+    asked for moves back from there.  Frequent entries thus stay.
+    """
+
+    def __init__(self, make: Callable[[Any], Any], size: int):
+        self.make, self.size, self.older = make, size, {}
+
+    def __missing__(self, key: Any) -> Any:
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[key] = value
+        return value
