@@ -23,8 +23,7 @@ from tillsift.llm.shared import stored
 
 SCALE = 1024
 LARGEST = 2**36  # larger components count as this, so that sums stay whole numbers of 64 bits
-DENSE_TERMS = 3  # terms of the transform that all entries are compared by
-ROWS_PER_BLOCK = 2048
+ROWS_PER_BLOCK = 256
 
 
 @dataclass
@@ -57,35 +56,51 @@ def walsh(rows: np.ndarray) -> np.ndarray:
     return values[:, _by_sequency(size)]
 
 
+def _still_near(rows: np.ndarray, entries: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's distance to the entry that leads so far, and which entries are not beyond it yet."""
+    bound = ((rows - entries[sums.argmin(axis=1)]) ** 2).sum(axis=1)
+    return bound, sums <= bound[:, None]
+
+
 def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nearest entry of each part and its squared distance; of equally near entries the first.
 
-    The first terms are summed for all entries.  The entry that leads by them
-    sets the bound, and every further term drops the entries beyond it.
+    The squared differences are summed term by term.  The entry that leads by
+    the first terms sets a bound, and every further term drops the entries
+    beyond it.  All entries are summed as long as, by a look at a few rows,
+    most are still within the bound, because dropping single ones costs more.
     """
     size = 1 << max(0, parts.shape[1] - 1).bit_length()
     largest = max(np.abs(parts).max(initial=0), np.abs(entries).max(initial=0))
     if int(largest) ** 2 * 4 * size**3 >= 2**63:
         parts, entries = parts.astype(object), entries.astype(object)  # Python's integers do not overflow
     entries = walsh(entries)
+    by_term = np.ascontiguousarray(entries.T)
     chosen, distances = np.zeros(len(parts), np.int64), np.zeros(len(parts), parts.dtype)
     for at in range(0, len(parts), ROWS_PER_BLOCK):
-        block = walsh(parts[at : at + ROWS_PER_BLOCK])
-        sums = np.zeros((len(block), len(entries)), block.dtype)
-        for term in range(min(DENSE_TERMS, size)):
-            sums += (block[:, term, None] - entries[:, term]) ** 2
-        bound = ((block - entries[sums.argmin(axis=1)]) ** 2).sum(axis=1)
-        row, entry = np.nonzero(sums <= bound[:, None])
+        rows = walsh(parts[at : at + ROWS_PER_BLOCK])
+        sums = np.zeros((len(rows), len(entries)), rows.dtype)
+        step = np.empty_like(sums)
+        done = 0
+        while done < size:
+            np.subtract(rows[:, done, None], by_term[done], out=step)
+            np.multiply(step, step, out=step)
+            np.add(sums, step, out=sums)
+            done += 1
+            if done % max(1, size // 8) == 0 and _still_near(rows[:8], entries, sums[:8])[1].mean() < 0.1:
+                break
+        bound, near = _still_near(rows, entries, sums)
+        row, entry = np.nonzero(near)
         left = sums[row, entry]
-        for term in range(DENSE_TERMS, size):
-            left = left + (block[row, term] - entries[entry, term]) ** 2
+        for term in range(done, size):
+            left += (rows[row, term] - by_term[term][entry]) ** 2
             near = left <= bound[row]
             row, entry, left = row[near], entry[near], left[near]
         # Entries are left in ascending order within each row, and never none.
-        least = np.minimum.reduceat(left, np.searchsorted(row, np.arange(len(block))))
+        least = np.minimum.reduceat(left, np.searchsorted(row, np.arange(len(rows))))
         best = np.flatnonzero(left == least[row])
         best = best[np.unique(row[best], return_index=True)[1]]
-        chosen[at : at + len(block)], distances[at : at + len(block)] = entry[best], least // size
+        chosen[at : at + len(rows)], distances[at : at + len(rows)] = entry[best], least // size
     return chosen, distances
 
 
