@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,16 +24,19 @@ from tillsift.llm.shared import stored
 
 RANKS_PER_BLOCK = 1024
 RANKS_PER_BUCKET = 50_000
-CHUNK_BYTES = 4_000_000
-CACHED_WORDS = 600_000
+CHUNK_BYTES = 1_000_000
+CACHE_BYTES = 100_000_000  # of each half of the words, counting WORD_BYTES for what keeping one takes
+WORD_BYTES = 150
+# How the vocabulary divides a word in lower case: each part ends in a token that ends a word.
+WORD_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
 class WordTokenizer:
     """Token ids of texts through a cache of words.
 
     White space always separates tokens, so a text's ids are those of its
-    words in a row.  Words are kept in lower case, as the vocabulary has no
-    upper case.
+    words in a row.  ASCII letters are put in lower case first, as the
+    vocabulary has no upper case.
     """
 
     def __init__(self, definition: str):
@@ -42,52 +46,56 @@ class WordTokenizer:
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for token, number in self.tokenizer.get_vocab().items():
             self.ends_word[number] = token.endswith("</w>")
-        self.clear()
-
-    def clear(self) -> None:
-        self.words: dict[bytes, int] = {}
-        self.sizes, self.flat = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        # When the newer words have filled their room they become the older ones, and those in use move back.
+        self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.room = CACHE_BYTES
+
+    def encode(self, parts: list[list[bytes]]) -> list[bytes]:
+        """The ids of each list of words in a row, as little-endian unsigned 32-bit numbers."""
+        if self.room < 0:
+            self.words, self.older, self.room = {}, self.words, CACHE_BYTES
+        found = [list(map(self.words.get, part)) for part in parts]
+        gaps = [(part, ids, _gaps(ids)) for part, ids in zip(parts, found)]
+        new = {part[at] for part, _, places in gaps for at in places}
+        known = {word: self.older[word] for word in new if word in self.older}
+        self.words.update(known)
+        self.learn([word for word in new if word not in known])
+        self.room -= sum(map(len, new)) + WORD_BYTES * len(new)
+        for part, ids, places in gaps:
+            for at in places:
+                ids[at] = self.words[part[at]]
+        return list(map(b"".join, found))
 
     def learn(self, words: list[bytes]) -> None:
-        """Add words to the cache; plain words are encoded many at a time and cut apart at word ends."""
-        plain, parts, other = [], [], []
-        for word in words:
-            text = word.decode()
-            stem = text[:-1] if text[-1] in ".,;!?" else text
-            if stem.isalpha() and stem == stem.lower():
-                plain.append((word, text))
-                parts.append(1 + (stem is not text))
-            else:
-                other.append((word, text))
-        for at in range(0, len(plain), 1000):
-            group = plain[at : at + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(t for _, t in group)], add_special_tokens=False)[0].ids, np.uint32)
-            ends = np.flatnonzero(self.ends_word[ids])[np.cumsum(parts[at : at + 1000]) - 1] + 1
-            self.add([w for w, _ in group], np.diff(ends, prepend=0), ids)
-        if other:
-            found = [x.ids for x in self.tokenizer.encode_batch_fast([t for _, t in other], add_special_tokens=False)]
-            self.add([w for w, _ in other], np.array([len(x) for x in found]), np.array([i for x in found for i in x], np.uint32))
-
-    def add(self, words: list[bytes], sizes: np.ndarray, ids: np.ndarray) -> None:
-        first = len(self.words)
-        self.words.update(zip(words, range(first, first + len(words))))
-        self.sizes.append(sizes.astype(np.int64))
-        self.flat.append(ids)
-
-    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's number of ids, and all ids in a row."""
-        if len(self.words) > CACHED_WORDS:
-            self.clear()
-        found = list(map(self.words.get, words))
-        if None in found:
-            self.learn(list({w for w, i in zip(words, found) if i is None}))
-            found = list(map(self.words.get, words))
-        self.sizes, self.flat = [np.concatenate(self.sizes)], [np.concatenate(self.flat)]
-        index = np.array(found, np.int64)
-        sizes = self.sizes[0][index]
-        starts = (np.cumsum(self.sizes[0]) - self.sizes[0])[index]
-        places = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
-        return sizes, self.flat[0][places]
+        """Encode new words, many at a time where each can be cut out again at its last word end."""
+        texts = [word.decode("utf-8", "replace") for word in words]
+        plain = [text.isprintable() and "<|" not in text for text in texts]  # no white space and no special token
+        single = [(word, text) for word, text, p in zip(words, texts, plain) if not p]
+        grouped = [(word, text) for word, text, p in zip(words, texts, plain) if p]
+        for at in range(0, len(grouped), 1000):
+            group = grouped[at : at + 1000]
+            text = " ".join(text for _, text in group)
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            parts = np.cumsum([len(WORD_PARTS.findall(t)) for t in self.tokenizer.normalizer.normalize_str(text).split(" ")])
+            ends = np.flatnonzero(self.ends_word[ids])
+            if len(parts) != len(group) or parts[-1] != len(ends):
+                single += group
+                continue
+            data, start = ids.tobytes(), 0
+            for (word, _), end in zip(group, (4 * ends[parts - 1] + 4).tolist()):
+                self.words[word] = data[start:end]
+                start = end
+        for word, text in single:
+            self.words[word] = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+
+def _gaps(values: list) -> list[int]:
+    """The places of None in a list."""
+    places = [-1]
+    for _ in range(values.count(None)):
+        places.append(values.index(None, places[-1] + 1))
+    return places[1:]
 
 
 def _chunks(text: bytes) -> Iterator[bytes]:
@@ -102,34 +110,22 @@ def _chunks(text: bytes) -> Iterator[bytes]:
     yield text[at:]
 
 
-def encode_texts(texts: list[bytes], tokenizer: WordTokenizer) -> list[np.ndarray]:
-    """Ids of each text; texts are grouped so that the cache works on many words at once."""
-    results: list[list[np.ndarray]] = [[] for _ in texts]
-    words: list[bytes] = []
-    spans: list[tuple[int, int]] = []
-
-    def flush() -> None:
-        if words:
-            sizes, ids = tokenizer.encode(words)
-            ends = np.cumsum(sizes)
-            at = done = 0
-            for text, n in spans:
-                at += n
-                upto = int(ends[at - 1]) if at else 0
-                results[text].append(ids[done:upto])
-                done = upto
-        words.clear()
-        spans.clear()
-
-    for number, text in enumerate(texts):
-        for chunk in _chunks(text):
-            parts = chunk.lower().split()
-            words.extend(parts)
-            spans.append((number, len(parts)))
-            if len(words) > 300_000:
-                flush()
-    flush()
-    return [np.concatenate(r) if r else np.zeros(0, np.uint32) for r in results]
+def encode_texts(texts: Iterable[bytes], tokenizer: WordTokenizer) -> Iterator[bytes]:
+    """Ids of each text; short texts are encoded together, long ones in parts."""
+    waiting: list[list[bytes]] = []
+    size = 0
+    for text in texts:
+        if len(text) > CHUNK_BYTES:
+            yield from tokenizer.encode(waiting)
+            yield b"".join(tokenizer.encode([chunk.lower().split()])[0] for chunk in _chunks(text))
+            waiting, size = [], 0
+            continue
+        waiting.append(text.lower().split())
+        size += len(text)
+        if size > CHUNK_BYTES:
+            yield from tokenizer.encode(waiting)
+            waiting, size = [], 0
+    yield from tokenizer.encode(waiting)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, end_id: int = 0) -> DataFrame:
@@ -142,16 +138,26 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, e
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
 
+    width, end = 4 * max_length, end_id.to_bytes(4, "little")
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "piece", "start", "length", "ids"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                part = batch.slice(at, 2000)
-                rows = []
-                for doc, ids in zip(part.column("doc_id").to_pylist(), encode_texts(part.column("text").to_pylist(), tokenizer)):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    rows += [(doc, n, start, min(max_length, len(ids) - start), ids[start : start + max_length].tobytes()) for n, start in enumerate(range(0, len(ids), max_length))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))], ["doc_id", "piece", "start", "length", "ids"])
+            rows, size = [], 0
+            texts = (text.as_buffer().to_pybytes() for text in batch.column("text"))
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encode_texts(texts, tokenizer)):
+                ids += end
+                rows += [(doc, n, n * max_length, len(piece) // 4, piece) for n, piece in enumerate(ids[at : at + width] for at in range(0, len(ids), width))]
+                size += len(ids)
+                if size > CHUNK_BYTES:
+                    yield batch_of(rows)
+                    rows, size = [], 0
+            if rows:
+                yield batch_of(rows)
 
     texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
