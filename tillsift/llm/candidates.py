@@ -6,43 +6,51 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tillsift.llm.components import connected_components
 from tillsift.llm.shared import only_ids, stored
 
-SMALL_BUCKET = 12
+SMALL_BUCKET = 24
 SLACK = 1e-6  # so that rounding never rules out a pair at the threshold
-# Each mask puts the ids of a bucket in another order, whose first id leads.
-MASKS = [i * 0x9E3779B97F4A7C15 % 2**64 - 2**63 for i in range(1, 9)]
+COUNTERS = 1 << 16
 
 
-def _first_id(mask: int) -> Column:
-    """The bucket's first id in an order of its own; masking twice gives the id back."""
-    place = lambda column: column.bitwiseXOR(F.col("bucket")).bitwiseXOR(F.lit(mask))
-    return place(F.min(place(F.col("id"))))
+def shared_buckets(keys: DataFrame) -> DataFrame:
+    """Store the rows of ``keys`` (bucket, id) that share a bucket with another id, with its first id as ``leader``.
+
+    Repeated rows count once.
+    """
+    leaders = keys.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader < last")
+    leaders = stored(leaders.drop("last"), "leaders")
+    return stored(only_ids(keys, leaders.select("bucket"), "bucket").distinct().join(leaders, "bucket"), "buckets")
 
 
-def shared_buckets(keys: DataFrame) -> DataFrame:
-    """Store the rows of ``keys`` (bucket, id) that share a bucket, with its number of members and a ``leader``."""
-    leaders = keys.groupBy("bucket").agg(_first_id(0).alias("leader"), F.count("*").alias("members")).filter("members > 1")
-    leaders = stored(leaders, "leaders")
-    return stored(only_ids(keys, leaders.select("bucket"), "bucket").join(leaders, "bucket"), "buckets")
+def _uses(sets: DataFrame) -> Column:
+    """An array of counters for the tokens of ``sets``; tokens that share one count together."""
+    spark = sets.sparkSession
+    at = F.pmod("token", F.lit(COUNTERS)).cast("int").alias("at")
+    counts = stored(sets.select(F.explode("tokens").alias("token")).groupBy(at).agg(F.count("*").alias("uses")), "uses")
+    every = spark.range(COUNTERS).select(F.col("id").cast("int").alias("at")).join(counts, "at", "left")
+    ordered = F.array_sort(F.collect_list(F.struct("at", F.coalesce("uses", F.lit(0)).alias("uses"))))
+    return every.agg(F.transform(ordered, lambda x: x["uses"])).scalar()
 
 
-def _rare_pairs(sets: DataFrame, similarity: float) -> DataFrame:
+def rare_pairs(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of different components whose sets may reach the Jaccard ``similarity``.
 
-    ``sets`` has a row (id, component, token) per member of each set.  With
-    every set in one order, rarest token first, similar sets share a token
-    early on: behind the first one they share, both must still hold the whole
-    common part.  That rules out texts that differ in their rare tokens, so no
-    similar pair is lost and few others are made.
+    ``sets`` has the columns id, component and ``tokens``, an array without
+    repeats.  With all sets in one order, similar ones share a token early on:
+    behind the first that they share, both must still hold the whole common
+    part.  Any order does as long as it is the same for all, so a fixed number
+    of counters is enough to put rare tokens first, and each set is cut to its
+    first few tokens where it lies, before anything is shuffled.
     """
-    whole = Window.partitionBy("id")
-    counted = sets.join(sets.groupBy("token").agg(F.count("*").alias("uses")), "token")
-    ranked = counted.withColumn("size", F.count("*").over(whole)).withColumn("rest", F.col("size") + 1 - F.row_number().over(whole.orderBy("uses", "token")))
-    early = stored(ranked.filter((F.col("uses") > 1) & (F.col("rest") + SLACK >= similarity * F.col("size"))).drop("uses"), "rare")
+    size = F.size("tokens")
+    ranked = F.array_sort(F.transform("tokens", lambda token: F.struct(F.get("uses", F.pmod(token, F.lit(COUNTERS)).cast("int")).alias("uses"), token.alias("token"))))
+    first = F.slice(ranked, F.lit(1), (size - F.ceil(similarity * size - SLACK) + 1).cast("int"))
+    early = sets.withColumn("uses", _uses(sets)).select("id", "component", size.alias("size"), first.alias("first"))
+    early = early.select("id", "component", "size", F.posexplode("first").alias("at", "token")).filter("token.uses > 1")
+    early = stored(early.select("id", "component", "size", "token.token", (F.col("size") - F.col("at")).alias("rest")), "rare")
     # Of two components at a token at least one is not the most frequent there.
     shares = early.groupBy("token", "component").agg(F.count("*").alias("n")).groupBy("token").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
     others = early.join(shares.filter("components > 1"), "token").filter("component <> main").drop("main", "components")
@@ -51,41 +59,41 @@ def _rare_pairs(sets: DataFrame, similarity: float) -> DataFrame:
     return others.join(theirs, "token").filter((F.col("component") != F.col("theirs")) & enough).select(F.col("id").alias("a"), "b")
 
 
-def link_members(members: DataFrame, sizes: DataFrame, tokens: Callable[[DataFrame], DataFrame], verify: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+def link_members(members: DataFrame, tokens: Callable[[DataFrame], DataFrame], verify: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
     """Links (a, b) that join all truly similar members of the same buckets.
 
     ``members`` comes from ``shared_buckets``; ``verify`` keeps the truly
-    similar of given pairs (a, b), whose sets of ``tokens`` (id, token) have a
-    Jaccard similarity of ``similarity`` at least.  First every member is
-    compared with its bucket's leader, a different one in each bucket.  What
-    these links join needs no further comparison.  The rest is compared pair
-    by pair in small buckets, and with eight more leaders in large ones.  The
-    members of large buckets that are still apart then meet by their rarest
-    tokens, which finds every similar pair without listing all pairs.  ``sizes``
-    (id, size) counts each set's tokens; sizes further apart than
-    ``similarity`` rule a pair out beforehand.
+    similar of given pairs (a, b), which have a Jaccard similarity of
+    ``similarity`` at least in their sets of ``tokens`` (id, tokens).
+
+    Copies share many buckets, so each member is first compared with one
+    leader only, the smallest of its buckets', then with those leaders that it
+    is not joined to by then.  What is still apart is compared pair by pair in
+    small buckets.  In large ones it meets by its rarest tokens, which finds
+    every similar pair without listing all pairs.
     """
     def links(pairs: DataFrame) -> DataFrame:
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).filter("a < b").distinct()
-        sized = ordered.join(sizes.toDF("a", "x"), "a").join(sizes.toDF("b", "y"), "b")
-        close = F.least("x", "y") + SLACK >= similarity * F.greatest("x", "y")
-        return stored(verify(sized.filter(close).select("a", "b")), "links")
-
-    first = links(members.select(F.col("leader").alias("a"), F.col("id").alias("b")))
-    groups = stored(connected_components(first), "groups")
-    named = stored(members.join(groups, "id", "left").select("bucket", "id", "members", F.coalesce("component_id", "id").alias("component")), "named")
-    split = named.groupBy("bucket", "members").agg(F.min("component").alias("least"), F.max("component").alias("most"), *[_first_id(m).alias(f"leader{i}") for i, m in enumerate(MASKS)]).filter("least < most")
-    small = named.join(split.filter(F.col("members") <= SMALL_BUCKET).select("bucket"), "bucket", "left_semi").select("bucket", "id", "component")
-    pairs = small.join(small.toDF("bucket", "other", "theirs"), "bucket").filter("id < other and component <> theirs").select(F.col("id").alias("a"), F.col("other").alias("b"))
-    large = split.filter(F.col("members") > SMALL_BUCKET).select("bucket", F.explode(F.array_distinct(F.array(*[f"leader{i}" for i in range(len(MASKS))]))).alias("a"))
-    led = large.join(groups.toDF("a", "leading"), "a", "left").withColumn("leading", F.coalesce("leading", "a"))
-    more = named.join(led, "bucket").filter("component <> leading").select("a", F.col("id").alias("b"))
-    found = first.union(links(pairs.union(more)))
-
-    joined = stored(connected_components(found), "groups")
-    left = members.filter(F.col("members") > SMALL_BUCKET).select("bucket", "id").join(joined, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
-    apart = left.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-    apart = stored(left.join(apart, "bucket", "left_semi").select("id", "component").distinct(), "apart")
-    if apart.isEmpty():
+        return stored(verify(ordered), "links")
+
+    def grouped(ids: DataFrame, column: str, component: str) -> DataFrame:
+        return ids.join(groups.toDF(column, component), column, "left").withColumn(component, F.coalesce(component, column))
+
+    found = links(members.groupBy("id").agg(F.min("leader").alias("leader")).toDF("a", "b"))
+    groups = stored(connected_components(found), "groups")
+    led = members.filter("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    found = found.union(links(grouped(grouped(led, "a", "x"), "b", "y").filter("x <> y")))
+    groups = stored(connected_components(found), "groups")
+
+    named = grouped(members.select("bucket", "id"), "id", "component")
+    split = named.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("members")).filter("least < most")
+    apart = stored(named.join(split.select("bucket", "members"), "bucket"), "apart")
+    small = apart.filter(F.col("members") <= SMALL_BUCKET).select("bucket", "id", "component")
+    pairs = small.join(small.toDF("bucket", "other", "theirs"), "bucket").filter("id < other and component <> theirs")
+    found = found.union(links(pairs.select(F.col("id").alias("a"), F.col("other").alias("b"))))
+    # The first member of a component, which the others often come from, stands for it as well.
+    large = apart.filter(F.col("members") > SMALL_BUCKET).select("id", "component")
+    large = stored(large.union(large.select("component", "component")).distinct(), "large")
+    if large.isEmpty():
         return found
-    return found.union(links(_rare_pairs(stored(tokens(apart.select("id")).join(apart, "id"), "tokens"), similarity)))
+    return found.union(links(rare_pairs(stored(tokens(large.select("id")).join(large, "id"), "tokens"), similarity)))

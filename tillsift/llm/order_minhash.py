@@ -146,15 +146,15 @@ def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _all_kmers(texts: DataFrame) -> DataFrame:
-    """A row (id, token) for each labelled k-mer of every text."""
+    """``id`` and ``tokens``, the labelled k-mers of every text."""
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-                found = kmers(text.as_py())
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), number, np.int64)), pa.array(found.view(np.int64))], ["id", "token"])
+            for at, text in enumerate(batch.column("text")):
+                tokens = pa.array([kmers(text.as_py()).view(np.int64)], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(at, 1), tokens], ["id", "tokens"])
 
-    return texts.select("id", "text").mapInArrow(explode, "id bigint, token bigint")
+    return texts.select("id", "text").mapInArrow(sets, "id bigint, tokens array<bigint>")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -174,7 +174,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     ids = stored(members.select("id").distinct(), "ids")
     texts = stored(only_ids(docs.select(F.col("doc_id").alias("id"), "text"), ids), "texts")
-    links = link_members(members, signed.select("id", "size"), lambda some: _all_kmers(only_ids(texts, some)), lambda pairs: _verified(texts, pairs), SIMILARITY)
+    sizes = signed.select("id", "size")
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        sized = pairs.join(sizes.toDF("a", "x"), "a").join(sizes.toDF("b", "y"), "b")
+        return _verified(texts, sized.filter(F.least("x", "y") >= SIMILARITY * F.greatest("x", "y")).select("a", "b"))
+
+    links = link_members(members, lambda some: _all_kmers(only_ids(texts, some)), verify, SIMILARITY)
     groups = connected_components(links)
     found = same.join(groups.withColumnRenamed("id", "first"), "first", "left").select("id", F.coalesce("component_id", "first").alias("component_id"))
     return (
