@@ -90,8 +90,9 @@ def link_members(members: DataFrame, tokens: Callable[[DataFrame], DataFrame], v
     apart = stored(named.join(split.select("bucket", "members"), "bucket"), "apart")
     small = apart.filter(F.col("members") <= SMALL_BUCKET).select("bucket", "id", "component")
     pairs = small.join(small.toDF("bucket", "other", "theirs"), "bucket").filter("id < other and component <> theirs")
-    found = found.union(links(pairs.select(F.col("id").alias("a"), F.col("other").alias("b"))))
     # The first member of a component, which the others often come from, stands for it as well.
+    meet = F.array(*[F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in (("id", "other"), ("id", "theirs"), ("other", "component"))])
+    found = found.union(links(pairs.select(F.inline(meet))))
     large = apart.filter(F.col("members") > SMALL_BUCKET).select("id", "component")
     large = stored(large.union(large.select("component", "component")).distinct(), "large")
     if large.isEmpty():

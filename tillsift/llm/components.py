@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsift.session import checkpoint_dir
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     both = links.select("a", "b").union(links.select("b", "a"))
@@ -32,6 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     shuffle and never gathered in one task.  The number of passes grows with
     the logarithm of the longest chain, not with the number of ids.
     """
+    checkpoint_dir(links.sparkSession)
     links = links.select("a", "b").filter("a <> b").distinct().checkpoint()
     seen = None
     while True:
