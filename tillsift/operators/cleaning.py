@@ -24,6 +24,7 @@ from tillsift.functions import (
     to_cents,
 )
 from tillsift.functions.numbers import AMOUNT, DECIMAL_TEXT, WHOLE_TEXT, round_quantity
+from tillsift.session import checkpoint_dir
 from tillsift.sources.tables import LABEL_COLUMNS, SALES_COLUMNS, VALUE_COLUMNS
 
 # Labels longer than this do not fit the published text columns.
@@ -97,21 +98,24 @@ def correct_typos(df: DataFrame, labels: DataFrame, cols: Sequence[str] = LABEL_
     nearest label is taken.  Ties and cells with no candidate are left
     unchanged.  Two words within that distance share a form that each reaches
     by deleting at most so many characters, so candidates meet in an equality
-    join; only distinct unmatched values are looked up.
+    join.  The distinct values of all columns are looked up together, once.
     """
-    known = _with_canonical(df, labels, cols)
+    words = labels.filter(F.col("label").isNotNull()).select("column_name", "label").distinct()
+    longest = words.groupBy("column_name").agg((F.max(F.length("label")) + max_distance).alias("longest"))
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), label_key(c).alias("value")) for c in cols]))
+    values = df.select(cells.alias("cell")).select("cell.*").distinct().join(longest, "column_name").filter(F.length("value") <= F.col("longest"))
+    forms = words.select("column_name", "label", F.explode(_deletions(F.lower("label"), max_distance)).alias("form"))
+    pairs = values.select("column_name", "value", F.explode(_deletions(F.col("value"), max_distance)).alias("form")).join(forms, ["column_name", "form"])
+    distance = F.levenshtein("value", F.lower("label"))
+    near = pairs.select("column_name", "value", "label", distance.alias("distance")).distinct().filter(F.col("distance") <= max_distance)
+    ranked = near.groupBy("column_name", "value", "distance").agg(F.count("*").alias("ties"), F.min("label").alias("label"))
+    best = ranked.groupBy("column_name", "value").agg(F.min(F.struct("distance", "ties", "label")).alias("best"))
+    checkpoint_dir(df.sparkSession)
+    chosen = best.filter("best.ties = 1 or best.distance = 0").select("column_name", "value", "best.label").checkpoint()
     for c in cols:
-        words = labels.filter((F.col("column_name") == c) & F.col("label").isNotNull()).select("label").distinct()
-        longest = words.agg(F.max(F.length("label"))).first()[0] or 0
-        forms = words.select("label", F.explode(_deletions(F.lower("label"), max_distance)).alias("form"))
-        values = known.filter(F.col(f"{c}__label").isNull()).select(label_key(c).alias("value")).filter(F.length("value") <= longest + max_distance).distinct()
-        pairs = values.select("value", F.explode(_deletions(F.col("value"), max_distance)).alias("form")).join(forms, "form")
-        distance = F.levenshtein("value", F.lower("label"))
-        near = pairs.select("value", "label", distance.alias("distance")).distinct().filter(F.col("distance") <= max_distance)
-        best = near.groupBy("value", "distance").agg(F.count("*").alias("ties"), F.min("label").alias("label")).groupBy("value").agg(F.min(F.struct("distance", "ties", "label")).alias("best"))
-        chosen = best.filter("best.ties = 1").select(F.col("value").alias("__value"), F.col("best.label").alias(f"{c}__near"))
-        known = known.join(chosen, label_key(c) == F.col("__value"), "left").drop("__value")
-    return known.select(*[F.coalesce(f"{c}__label", f"{c}__near", c).alias(c) if c in cols else F.col(c) for c in df.columns])
+        of_column = chosen.filter(F.col("column_name") == c).select(F.col("value").alias("__value"), F.col("label").alias("__label"))
+        df = df.join(of_column, label_key(c) == F.col("__value"), "left").withColumn(c, F.coalesce("__label", c)).drop("__value", "__label")
+    return df
 
 
 def limit_label_length(df: DataFrame, cols: Sequence[str] = LABEL_COLUMNS, max_len: int = MAX_LABEL_LENGTH) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions import strip_spaces
+from tillsift.session import checkpoint_dir
 from tillsift.sources.tables import LABEL_COLUMNS, SALES_COLUMNS, VALUE_COLUMNS
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition index above this bit
@@ -92,6 +93,7 @@ def dense_row_numbers(
             F.monotonically_increasing_id() - F.shiftleft(F.col("__part").cast("long"), _ROW_BITS),
         )
     )
+    checkpoint_dir(df.sparkSession)
     ranged = ranged.checkpoint(eager=True)
     counts = {r["__part"]: r["n"] for r in ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = [], 0
@@ -128,6 +130,12 @@ def number_within_groups(
 
 
 def surplus_lookalikes(df: DataFrame) -> DataFrame:
-    """Every row after the first in its look-alike group, numbered within the group."""
+    """Every row after the first in its look-alike group, numbered within the group.
+
+    Only rows that have a look-alike are sorted and numbered.
+    """
+    key = F.struct(*lookalike_keys(df)).alias("__key")
+    repeated = lookalike_groups(df).select(F.struct(*VALUE_COLUMNS).alias("__key"))
+    df = df.select("*", key).join(repeated, "__key", "left_semi").drop("__key")
     numbered = number_within_groups(df, lookalike_keys(df), list(SALES_COLUMNS), "row_num")
     return numbered.filter(F.col("row_num") >= 2)

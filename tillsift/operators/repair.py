@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.functions import WORK_DECIMAL, round_quantity, to_cents
+from tillsift.session import checkpoint_dir
 from tillsift.sources.tables import require_unique
 
 # The four menu items whose price no other item has.
@@ -190,6 +191,7 @@ def repair_to_fixpoint(df: DataFrame, menu: DataFrame) -> tuple[DataFrame, int]:
     keeps the plan the same size however many passes run.  Returns the
     repaired rows and the number of passes, counting the final unchanged one.
     """
+    checkpoint_dir(df.sparkSession)
     current = df.checkpoint(eager=True)
     nulls = _null_cells(current)
     passes = 0

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillsift.operators import cleaning, dedup, repair
+from tillsift.functions import to_cents
+from tillsift.operators import cleaning, dedup, dependencies, probable, repair
 from tillsift.operators.deliveries import parsed_with_arrival, upsert_latest
 from tillsift.plans.prepared import canonical_vocabulary, finalize, menu, sales_audit, typed_for_cleaning
 from tillsift.session import work_root
 from tillsift.sources.csv_lines import quarantine_lines
-from tillsift.sources.sinks import append_rows, live_table, overwrite_table, publish_table, snapshot_table, stage_copy, unique_suffix
-from tillsift.sources.tables import SALES_COLUMNS, published_sales, raw_sales, scan_table
+from tillsift.sources.sinks import append_rows, live_table, overwrite_table, publish_table, snapshot_table, stage_copy, unique_suffix, write_table
+from tillsift.sources.tables import NUMBER_COLUMNS, SALES_COLUMNS, VALUE_COLUMNS, published_sales, raw_sales, scan_table
 
 
 def clean_sales(raw: DataFrame, vocab: DataFrame, rules: str = "parity", menu_df: DataFrame | None = None) -> DataFrame:
@@ -166,19 +167,21 @@ def merge_deliveries(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     """Merge the deliveries not merged before into the table of latest versions by
     transaction_id, and publish the quarantine of all; returns the merged table.
 
-    Deliveries are noted as merged last.  After a crash before that they are
-    merged again, which changes nothing.
+    Deliveries are noted as merged last, each with its number of lines, so one
+    that has grown since is merged again.  Merging twice, as after a crash,
+    changes nothing.
     """
     lines = scan_table(spark, data_dir, "sales_csv_lines")
-    latest, done = live_table(spark, root, "sales_raw_latest"), live_table(spark, root, "merged_deliveries")
+    latest, done = live_table(spark, root, "sales_raw_latest"), live_table(spark, root, "merged_delivery_lines")
+    counts = lines.select("delivery_id", "line_no").distinct().groupBy("delivery_id").agg(F.count("*").alias("lines"))
     new = lines
     if latest is not None and done is not None:
-        new = lines.join(done, "delivery_id", "left_anti")
+        new = lines.join(counts.join(done, ["delivery_id", "lines"], "left_anti"), "delivery_id", "left_semi")
         if new.isEmpty():
             return latest
     publish_table(quarantine_lines(lines), root, "sales_quarantine")
     merged = publish_table(upsert_latest(latest, parsed_with_arrival(new)), root, "sales_raw_latest", audit=dedup.check_primary_key)
-    publish_table(lines.select("delivery_id").distinct(), root, "merged_deliveries")
+    publish_table(counts, root, "merged_delivery_lines")
     return merged
 
 
@@ -190,6 +193,30 @@ def refresh_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_table(clean, root, "sales_refreshed", audit=sales_audit)
 
 
+def _exact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's distinct typed rows before any repair."""
+    return dedup.dedup_keep_first(typed_for_cleaning(raw_sales(spark, data_dir), canonical_vocabulary(spark, data_dir)))
+
+
+def repair_most_probable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing items, quantities and prices together, each repair with its probability.
+
+    The repair is first measured on cells blanked for the purpose, and the
+    result published as table ``repair_quality``; what is returned is learned
+    from all rows.
+    """
+    root = work_root(spark, data_dir)
+    amounts = {c: to_cents(c) for c in NUMBER_COLUMNS}
+    rows = write_table(_exact_rows(spark, data_dir).withColumns(amounts).select("transaction_id", *probable.CELLS), f"{root}/staging/to_repair-{unique_suffix()}")
+    publish_table(probable.measure_repairs(rows), root, "repair_quality")
+    return probable.fill_most_probable(rows, probable.learn_combinations(rows))
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the export determine which others, with at most 2% of exceptions."""
+    return dependencies.column_dependencies(_exact_rows(spark, data_dir), VALUE_COLUMNS, 0.02)
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 def _typed_sql(source: str = "sales_export_raw") -> str:
