@@ -1,8 +1,8 @@
 """Rule-based repair of missing item, quantity, price and total cells.
 
 Every rule fills only NULL cells and sees the results of the rules before
-it.  Lookups are joined with a broadcast only after their size is checked;
-the arithmetic rules are plain expressions.  Working values stay exact
+it.  Lookups are ordinary joins, which Spark broadcasts where it finds a side
+small; the arithmetic rules are plain expressions.  Working values stay exact
 decimals until ``to_published_types`` rounds them.
 """
 
@@ -246,7 +246,7 @@ def impute_statistic(df: DataFrame, cols: Mapping[str, str], by: str = "item") -
 
     ``cols`` maps a column to its rounding: ``'int'`` rounds half up to an
     integer, ``'cents'`` to cents.  The medians are small tables (one row per
-    group) joined back with a size-checked broadcast.
+    group) joined back.
     """
     out = df
     for c, rounding in cols.items():
