@@ -286,3 +286,33 @@ def test_apportionment_is_by_highest_quotients(spark):
     for _ in range(13):
         seats[max(votes, key=lambda k: (votes[k] / (2 * seats[k] + 1), -k))] += 1
     assert {r["k"]: r["quota"] for r in mixing.apportion(table, ["g"], "k", "votes", "seats").collect()} == seats
+
+
+def test_removed_lines_equal_brute_force(spark):
+    # Families of up to 60 lines with a few changed letters each, some of which only others of the family join.
+    rng = random.Random(11)
+    lines = []
+    for family in range(12):
+        base = " ".join(words(900 + family, 14))
+        for _ in range(5 * (family + 1)):
+            changed = list(base)
+            for at in rng.sample(range(len(base)), rng.randint(0, 4)):
+                changed[at] = rng.choice("vwxyz")
+            lines.append("".join(changed))
+    rng.shuffle(lines)
+    sets = [{line[at : at + 5] for at in range(len(line) - 4)} for line in lines]
+    first = list(range(len(lines)))
+
+    def root(at: int) -> int:
+        while first[at] != at:
+            at = first[at]
+        return at
+
+    for a in range(len(lines)):
+        for b in range(a):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                x, y = sorted((root(a), root(b)))
+                first[y] = x
+    got = {r["doc_id"]: r["n_removed"] for r in line_dedup.repeated_lines(docs(spark, dict(enumerate(lines)))).collect()}
+    assert got == {at: int(root(at) != at) for at in range(len(lines))}
+    assert 100 < sum(got.values()) < len(lines) - 12
