@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsift.operators import forecast, profiling, repair, reports
+from tillsift.operators import forecast, level_shifts, profiling, repair, reports
 from tillsift.plans.prepared import menu
 from tillsift.session import work_root
 from tillsift.sources.sinks import publish_table, stage_copy, unique_suffix
@@ -156,6 +156,11 @@ def daily_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_anomalies(published_sales(spark, data_dir))
 
 
+def item_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each item's daily units moved to a lasting new level."""
+    return level_shifts.item_level_shifts(_sales(spark, data_dir))
+
+
 def item_basket_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each item's revenue splits over location and payment method."""
     return reports.item_basket_mix(published_sales(spark, data_dir))
