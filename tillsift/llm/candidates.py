@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +27,23 @@ def shared_buckets(keys: DataFrame) -> DataFrame:
     return stored(only_ids(keys, leaders.select("bucket"), "bucket").distinct().join(leaders, "bucket"), "buckets")
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counters of one task's tokens, ``at`` and ``uses``, without those at 0."""
+    uses = np.zeros(COUNTERS, np.int64)
+    for batch in batches:
+        uses += np.bincount(batch.column("tokens").flatten().to_numpy() % COUNTERS, minlength=COUNTERS)
+    at = np.flatnonzero(uses)
+    yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(uses[at])], ["at", "uses"])
+
+
 def _uses(sets: DataFrame) -> Column:
-    """An array of counters for the tokens of ``sets``; tokens that share one count together."""
+    """An array of counters for the tokens of ``sets``; tokens that share one count together.
+
+    Each task adds up its own tokens, so that similar sets do not become a row per token.
+    """
     spark = sets.sparkSession
-    at = F.pmod("token", F.lit(COUNTERS)).cast("int").alias("at")
-    counts = stored(sets.select(F.explode("tokens").alias("token")).groupBy(at).agg(F.count("*").alias("uses")), "uses")
+    counts = sets.select("tokens").mapInArrow(_counted, "at int, uses bigint")
+    counts = stored(counts.groupBy("at").agg(F.sum("uses").alias("uses")), "uses")
     every = spark.range(COUNTERS).select(F.col("id").cast("int").alias("at")).join(counts, "at", "left")
     ordered = F.array_sort(F.collect_list(F.struct("at", F.coalesce("uses", F.lit(0)).alias("uses"))))
     return every.agg(F.transform(ordered, lambda x: x["uses"])).scalar()
