@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillsift.llm import chunk_dedup, credentials, language_id, line_dedup, mixing, order_minhash, packing, vector_links, vector_search, warc
+from tillsift.llm import candidates, chunk_dedup, credentials, language_id, line_dedup, mixing, order_minhash, packing, vector_links, vector_search, warc
 from tillsift.llm.components import connected_components
 
 DOCS = "doc_id bigint, text string, lang string, source string, size string, id string, bucket string"
@@ -316,3 +316,18 @@ def test_removed_lines_equal_brute_force(spark):
     got = {r["doc_id"]: r["n_removed"] for r in line_dedup.repeated_lines(docs(spark, dict(enumerate(lines)))).collect()}
     assert got == {at: int(root(at) != at) for at in range(len(lines))}
     assert 100 < sum(got.values()) < len(lines) - 12
+
+
+def test_shared_buckets_read_their_keys_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(1, 10), (1, 10), (2, 10), (3, 20), (3, 20), (4, 30), (5, 30), (1, 30)]
+    keys = spark.createDataFrame(rows, "id bigint, bucket bigint").mapInArrow(count, "id bigint, bucket bigint")
+    got = sorted((r["bucket"], r["id"], r["leader"]) for r in candidates.shared_buckets(keys).collect())
+    assert got == [(10, 1, 1), (10, 2, 1), (30, 1, 1), (30, 4, 1), (30, 5, 1)]
+    assert read.value == len(rows)
