@@ -331,3 +331,26 @@ def test_shared_buckets_read_their_keys_once(spark):
     got = sorted((r["bucket"], r["id"], r["leader"]) for r in candidates.shared_buckets(keys).collect())
     assert got == [(10, 1, 1), (10, 2, 1), (30, 1, 1), (30, 4, 1), (30, 5, 1)]
     assert read.value == len(rows)
+
+
+def test_tokens_shared_by_chance_make_no_pair(spark):
+    pick = random.Random(3)
+    known = [pick.getrandbits(63) for _ in range(500)]
+    sets = [pick.sample(known, 50) for _ in range(80)]
+    sets.append(sets[0][:47] + [1, 2, 3])
+    table = spark.createDataFrame([(i, i, s) for i, s in enumerate(sets)], "id bigint, component bigint, tokens array<bigint>")
+    assert {tuple(sorted(r)) for r in candidates.rare_pairs(table, 0.8).collect()} == {(0, 80)}
+
+
+def test_similar_lines_equal_brute_force():
+    pick = random.Random(4)
+    left, right = [], []
+    for length in range(1, 200):
+        line = "".join(pick.choices("abcé \U0001f600", k=length))
+        at = pick.randrange(length)
+        left += [line, line, line]
+        right += [line[:at] + "x" + line[at + 1 :], line[: length - length // 6] or "y", line * 2]
+    shingles = [[{s[i : i + 5] for i in range(max(1, len(s) - 4))} for s in lines] for lines in (left, right)]
+    want = [len(a & b) >= 0.8 * len(a | b) for a, b in zip(*shingles)]
+    assert 0 < sum(want) < len(want)
+    assert line_dedup.similar_lines(left, right).tolist() == want
