@@ -10,7 +10,7 @@ from tillsift.operators import deliveries
 from tillsift.sources.tables import scan_table
 
 
-@pytest.mark.parametrize("count", [deliveries.reconcile_delivery_counts])
+@pytest.mark.parametrize("count", [deliveries.reconcile_delivery_counts, deliveries.late_lines_by_delivery])
 def test_lines_are_added_up_by_file_without_a_sort(spark, sf0001, count):
     plan = count(scan_table(spark, sf0001, "sales_csv_lines"))._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"HashAggregate\(keys=\[delivery_id#\d+L, file_name#\d+\]", plan)
