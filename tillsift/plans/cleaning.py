@@ -77,12 +77,14 @@ def consolidate_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "export": clean_sales(raw_sales(spark, data_dir), vocab),
     }
     tagged = [df.withColumns({"source": F.lit(name), "place": F.lit(i)}) for i, (name, df) in enumerate(sources.items())]
-    rows = reduce(DataFrame.unionByName, tagged)
-    same_source = F.count(F.lit(1)).over(Window.partitionBy("transaction_id", "source"))
-    rows = stage_copy(rows.withColumn("copies", same_source), f"{root}/staging/sales_history-{unique_suffix()}")
-    publish_table(rows.filter("copies > 1").drop("copies", "place"), root, "sales_history_conflicts")
-    first = F.row_number().over(Window.partitionBy("transaction_id").orderBy("place"))
-    history = rows.filter("copies = 1").withColumn("choice", first).filter("choice = 1").select(*SALES_COLUMNS, "source")
+    # All rows of a transaction meet once, which serves both windows; rows that another source replaces are not stored.
+    rows = reduce(DataFrame.unionByName, tagged).repartition("transaction_id")
+    rows = rows.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy("transaction_id", "source")))
+    choice = F.min(F.when(F.col("copies") == 1, F.col("place"))).over(Window.partitionBy("transaction_id"))
+    rows = rows.withColumn("choice", choice).filter("copies > 1 or place = choice").drop("place", "choice")
+    rows = stage_copy(rows, f"{root}/staging/sales_history-{unique_suffix()}")
+    publish_table(rows.filter("copies > 1").drop("copies"), root, "sales_history_conflicts")
+    history = rows.filter("copies = 1").select(*SALES_COLUMNS, "source")
     return publish_table(history, root, "sales_history", audit=dedup.check_primary_key)
 
 
