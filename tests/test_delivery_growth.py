@@ -12,6 +12,7 @@ from tillsift.plans import cleaning
 from tillsift.session import work_root
 from tillsift.sources.sinks import live_table
 from tillsift.sources.tables import scan_table
+from tillsift.streaming.deliveries import DeliveryIngest
 
 
 @pytest.mark.parametrize("count", [deliveries.reconcile_delivery_counts, deliveries.late_lines_by_delivery])
@@ -26,3 +27,13 @@ def test_history_stores_only_chosen_and_conflicting_rows(spark, sf0001):
     staged = spark.read.parquet(f"{root}/staging/sales_history-*").select(F.input_file_name().alias("file"))
     newest = staged.groupBy(F.regexp_extract("file", "sales_history-[^/]+", 0).alias("run")).count().orderBy(F.desc("run")).first()
     assert newest["count"] == history.count() + live_table(spark, root, "sales_history_conflicts").count()
+
+
+def test_a_batch_is_kept_once(spark, sf0001, tmp_path, monkeypatch):
+    lines = scan_table(spark, sf0001, "sales_csv_lines")
+    kept, persist = [], type(lines).persist
+    monkeypatch.setattr(type(lines), "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    ingest = DeliveryIngest(str(tmp_path / "ingest"))
+    for batch in range(2):
+        ingest.process(lines.filter(F.col("delivery_id") % 2 == batch), batch)
+    assert len(kept) == 2
