@@ -342,6 +342,20 @@ def test_tokens_shared_by_chance_make_no_pair(spark):
     assert {tuple(sorted(r)) for r in candidates.rare_pairs(table, 0.8).collect()} == {(0, 80)}
 
 
+def test_variants_of_one_text_do_not_become_a_row_per_pair(spark):
+    pick = random.Random(5)
+    base = [pick.getrandbits(63) for _ in range(400)]
+    sets = []
+    for _ in range(700):  # about 0.7 alike
+        sets.append(list(base))
+        for at in pick.sample(range(400), 37):
+            sets[-1][at] = pick.getrandbits(63)
+    sets.append(sets[0][:380] + [pick.getrandbits(63) for _ in range(20)])
+    table = spark.createDataFrame([(i, i, s) for i, s in enumerate(sets)], "id bigint, component bigint, tokens array<bigint>")
+    got = [tuple(sorted(r)) for r in candidates.rare_pairs(table, 0.8).collect()]
+    assert (0, 700) in got and len(got) < len(sets)
+
+
 def test_similar_lines_equal_brute_force():
     pick = random.Random(4)
     left, right = [], []
