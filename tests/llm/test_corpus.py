@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillsift.llm import candidates, chunk_dedup, credentials, language_id, line_dedup, mixing, order_minhash, packing, vector_links, vector_search, warc
+import corpus_pipeline
+from tillsift.llm import candidates, chunk_dedup, credentials, language_id, line_dedup, mixing, order_minhash, packing, shared, vector_links, vector_search, warc
 from tillsift.llm.components import connected_components
 
 DOCS = "doc_id bigint, text string, lang string, source string, size string, id string, bucket string"
@@ -53,6 +54,22 @@ def test_language_identification(spark):
     assert {r["lang_pred"] for r in language_id.identify(table, nothing).collect()} == {"und"}
 
 
+def test_known_languages_are_kept_without_a_shuffle(spark):
+    # Two made-up languages, and columns with the names of what is added.
+    rows = [(i, ("aei oul " if i % 2 else "krt zpx ") * 20, "soft" if i % 2 else "hard", "x") for i in range(40)] + [(90, None, None, "y"), (91, "12 !", "soft", "z")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, score string")
+    kept = corpus_pipeline.known_language(spark, table, "")
+    assert kept.columns == table.columns and {tuple(r) for r in kept.collect()} == set(rows[:40])
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_worker_keeps_one_cache():
+    first = shared.kept_in_worker("first", dict)
+    assert shared.kept_in_worker("first", dict) is first
+    shared.kept_in_worker("second", dict)
+    assert shared.kept_in_worker("first", dict) is not first
+
+
 def test_gradients_match_differences():
     rng = np.random.default_rng(0)
     codes = rng.integers(97, 100, (5, 3)).astype(np.uint8)

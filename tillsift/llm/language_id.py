@@ -15,8 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+from tillsift.llm.shared import forget_kept
 
 WINDOW = 128
+ROWS_RETURNED = 1000  # at once, as kept texts may be long
 UNKNOWN = "und"
 
 
@@ -176,32 +180,38 @@ def document_probabilities(lengths: np.ndarray, data: np.ndarray, starts: np.nda
     return total / np.maximum(lengths, 1)[:, None]
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Label every text: returns ``doc_id``, ``lang_pred`` and ``score``.
+def identify(docs: DataFrame, model: LanguageModel, *kept: str) -> DataFrame:
+    """Label every text: returns ``doc_id``, the columns ``kept``, ``lang_pred`` and ``score``.
 
     Reads only ``doc_id`` and ``text``; other columns are ignored whatever
-    their names.  ``lang_pred`` is the language with the highest pooled
+    their names, unless they are to be kept.  ``lang_pred`` is the language with the highest pooled
     probability and ``score`` that probability.  A text that is null, empty or
     without a letter gets ``und`` and 0.0, as does every text if the model
     knows no language.  Texts of any length are read whole, window by window.
     """
     if not model.labels:
-        return docs.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select("doc_id", *kept, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_kept()
         net = shared.value
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary())
             offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
             data = np.frombuffer(texts.buffers()[2] or b"\0", np.uint8)
-            share = document_probabilities(np.diff(offsets), data, offsets[:-1], net)
-            best = share.argmax(axis=1)
             known = batch.column("known").to_numpy(zero_copy_only=False)
+            share = document_probabilities(np.where(known, np.diff(offsets), 0), data, offsets[:-1], net)
+            best = share.argmax(axis=1)
             names = [net.labels[b] if k else UNKNOWN for b, k in zip(best, known)]
             scores = np.where(known, np.clip(share[np.arange(len(best)), best], 0, 1), 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
+            columns = [batch.column("doc_id"), *[batch.column(c) for c in kept], pa.array(names, pa.string()), pa.array(scores)]
+            found = pa.RecordBatch.from_arrays(columns, ["doc_id", *kept, "lang_pred", "score"])
+            for start in range(0, len(found), ROWS_RETURNED):
+                yield found.slice(start, ROWS_RETURNED)
 
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select("doc_id", F.when(known, F.col("text")).otherwise("").alias("text"), known.alias("known"))
-    return rows.mapInArrow(label, "doc_id bigint, lang_pred string, score double")
+    text = F.col("text") if "text" in kept else F.when(known, F.col("text")).otherwise("").alias("text")
+    rows = docs.select("doc_id", text, known.alias("known"), *[c for c in kept if c != "text"])
+    types = [StructField("doc_id", LongType()), *docs.select(*kept).schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    return rows.mapInArrow(label, StructType(types))

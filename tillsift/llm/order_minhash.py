@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillsift.llm.candidates import link_members, shared_buckets
 from tillsift.llm.components import connected_components
-from tillsift.llm.shared import only_ids, stored
+from tillsift.llm.shared import kept_in_worker, only_ids, stored
 
 WORD = re.compile(r"\w+")
 KMER = 5
@@ -40,9 +40,6 @@ class _WordHashes(dict):
         return value
 
 
-_HASHES = _WordHashes()
-
-
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return values ^ (values >> np.uint64(29))
@@ -54,7 +51,8 @@ def kmers(text: str) -> np.ndarray:
     Letter case and punctuation do not count.  A text of one to four words is
     a single k-mer; one without words has none.
     """
-    words = np.array([_HASHES[w] for w in WORD.findall(text.lower())], np.uint64)
+    hashes = kept_in_worker("word hashes", _WordHashes)
+    words = np.array([hashes[w] for w in WORD.findall(text.lower())], np.uint64)
     if not len(words):
         return words
     width = min(KMER, len(words))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillsift.llm.shared import stored
+from tillsift.llm.shared import kept_in_worker, stored
 
 RANKS_PER_BLOCK = 1024
 RANKS_PER_BUCKET = 50_000
@@ -163,15 +163,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int = 2048, e
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
-_READY: dict[int, WordTokenizer] = {}
-
-
 def _tokenizer(definition) -> WordTokenizer:
     """One tokenizer per worker process, so that its word cache lasts over tasks."""
-    if definition.value not in _READY:
-        _READY.clear()
-        _READY[definition.value] = WordTokenizer(definition.value)
-    return _READY[definition.value]
+    return kept_in_worker(definition.value, lambda: WordTokenizer(definition.value))
 
 
 def plan_slots(histogram: dict[int, int], max_length: int) -> list[tuple[int, int, int, int, int, int]]:
