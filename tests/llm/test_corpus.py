@@ -131,6 +131,22 @@ def test_lines_that_differ_at_their_start_or_without_spaces(spark):
     assert got == {i: int(i >= 100) for i in text}
 
 
+def test_only_pairs_that_may_be_similar_are_compared(spark):
+    rng = random.Random(8)
+    base = words(70, 60)
+    lines = [" ".join(w if rng.random() > share else "other" for w in base) for share in (0, 0.01, 0.03, 0.05, 0.08, 0.2, 0.5, 1) for _ in range(6)]
+    lines += ["a", "-" * 10, "-" * 20, "x" * 3000]
+    texts = spark.createDataFrame(list(enumerate(lines)), "id bigint, line string")
+    every = [(a, b) for a in range(len(lines)) for b in range(a)]
+    kept = line_dedup.maybe_similar(spark.createDataFrame(every, "a bigint, b bigint"), line_dedup.line_outlines(texts))
+    got = {tuple(r) for r in kept.collect()}
+    shingles = [{line[i : i + 5] for i in range(max(1, len(line) - 4))} for line in lines]
+    alike = {(a, b): len(shingles[a] & shingles[b]) / len(shingles[a] | shingles[b]) for a, b in every}
+    similar = {pair for pair, share in alike.items() if share >= 0.8}
+    assert similar and similar <= got
+    assert not [pair for pair in got if alike[pair] < 0.6]
+
+
 def test_credentials(spark):
     # All keys and passwords here are made up for the test.
     key = "AKIA" + "Z" * 16
